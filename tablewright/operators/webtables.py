@@ -13,12 +13,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions import html_tables
 from tablewright.functions.html_tables import parse_page
 
+# The parser travels with the task, so Python workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(html_tables)
+
 TABLE_TYPE = T.StructType(
     [
         T.StructField("table_idx", T.IntegerType()),
