@@ -49,7 +49,7 @@ def _extracts(spark, folder, keep: bool = False):
 def _current(spark, folder):
     """Current standings and ranking from one parse of the corpus."""
     ex = _extracts(spark, folder, keep=True)
-    return X.standings_current(ex), X.ranking_latest(ex)
+    return X.current_standings_rows(ex), X.ranking_latest(ex)
 
 
 def _events(spark, folder):

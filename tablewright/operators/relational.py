@@ -25,7 +25,7 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     equals no batch key.  Repeated batch keys all stay; target keys absent from
     the batch are never removed; merging the same batch again changes nothing."""
     batch_keys = batch.select(*keys).distinct()
-    kept = target.join(batch_keys, list(keys), "left_anti")
+    kept = target.join(batch_keys, list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 

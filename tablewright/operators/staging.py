@@ -162,8 +162,8 @@ def stage_rejects(records: DataFrame, suffixes: Sequence[str] = (STANDINGS_FILE,
             (int_col & parse_whole_number(raw).isNull()) | (dbl_col & parse_number(raw).isNull())
         )
 
-    first_missing = F.element_at(F.filter(cells, missing), 1)["column"]
-    first_bad = F.element_at(F.filter(cells, bad_type), 1)["column"]
+    first_missing = F.get(F.filter(cells, missing), 0)["column"]
+    first_bad = F.get(F.filter(cells, bad_type), 0)["column"]
     width = F.col("n_fields") != F.size("header")
     reason = (
         F.when(width, F.lit("width"))

@@ -1,6 +1,6 @@
 """Enrichment of current standings with the current ranking, and its audits.
 
-``standings`` is :func:`tablewright.plans.extraction.standings_current` and
+``standings`` is :func:`tablewright.plans.extraction.current_standings_rows` and
 ``ranking`` is :func:`tablewright.plans.extraction.ranking_latest`: one version
 of each tournament page and one ranking snapshot.
 """

@@ -151,11 +151,16 @@ def current_standings_pages(extracts: DataFrame) -> DataFrame:
     )
 
 
+def current_standings_rows(extracts: DataFrame) -> DataFrame:
+    """Standings rows of the newest snapshot of each tournament page, with the
+    snapshot's ``fetched_at`` (what enrichment and the load carry on)."""
+    pages = current_standings_pages(extracts)
+    return standings_rows(pages, keep=("url", "snapshot_id", "fetched_at"))
+
+
 def standings_current(extracts: DataFrame) -> DataFrame:
     """Standings rows of the newest snapshot of each tournament page."""
-    pages = current_standings_pages(extracts)
-    rows = standings_rows(pages, keep=("url", "snapshot_id", "fetched_at"))
-    return rows
+    return current_standings_rows(extracts).drop("fetched_at")
 
 
 def latest_ranking_page(extracts: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def run_etl_job(
         raise ValueError("no standings rows were extracted")
     if X.extract_ranking(ex).isEmpty():
         raise ValueError("no ranking rows were extracted")
-    rows = materialize(E.enriched_rows(X.standings_current(ex), X.ranking_latest(ex)), spark, "enriched")
+    rows = materialize(E.enriched_rows(X.current_standings_rows(ex), X.ranking_latest(ex)), spark, "enriched")
     if out:
         R.duplicate_audit(rows.select(*W.ENRICHED_COLUMNS)).write.parquet(f"{out}/audit")
         E.width_violations(rows).write.parquet(f"{out}/rejects")

@@ -20,10 +20,17 @@ from tablewright.operators.relational import merge_by_key
 from tablewright.plans.workspace import run_dir
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path`` with its columns in the order of ``schema``
+    (a partitioned read would otherwise put partition columns last)."""
+    names = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).parquet(path).select(*names)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """The table at ``path`` read with ``schema``, or None when the path is absent."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return _read(spark, path, schema)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
@@ -40,7 +47,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType | str, par
         return existing
     empty = spark.createDataFrame([], schema)
     empty.write.mode("ignore").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return _read(spark, path, schema)
 
 
 def upsert_table(
@@ -72,7 +79,7 @@ def upsert_table(
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    return _read(spark, path, schema)
 
 
 def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -81,4 +81,5 @@ def late_snapshots(snapshots: DataFrame, chunk: str = "day") -> DataFrame:
     return (
         running_max_before(s, "url", "ingested_at", "fetched_at", "newest_before", chunk)
         .where(F.col("newest_before") > F.col("fetched_at"))
+        .select("snapshot_id", "url", "fetched_at", "ingested_at", "newest_before")
     )
