@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.relational import merge_by_key
 from tablewright.plans.workspace import run_dir
 
 
@@ -57,29 +56,49 @@ def upsert_table(
     schema: T.StructType | str,
     keys: Sequence[str],
     partition_by: Sequence[str],
+    replace_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the partitioned table at ``path`` and return the table.
 
     Only partitions holding a batch key are rewritten; in them, target rows
-    whose key is in the batch are replaced by the batch rows."""
+    whose key is in the batch are replaced by the batch rows.  ``replace_keys``
+    (a relation of ``keys``) widens the replaced keys: their target rows go
+    even when the batch holds no row for them."""
     if not set(partition_by) <= set(keys):
         raise ValueError("partition columns must be part of the key")
     target = ensure_table(spark, path, schema, partition_by)
     cols = target.columns
     batch = batch.select(*cols)
-    touched = batch.select(*partition_by).distinct()
+    gone = batch.select(*keys)
+    if replace_keys is not None:
+        gone = gone.unionByName(replace_keys.select(*keys))
+    gone = gone.distinct()
+    touched = gone.select(*partition_by).distinct()
     in_touched = target.join(touched, list(partition_by), "left_semi")
-    merged = merge_by_key(in_touched, batch, keys)
-    staging = run_dir(spark, "upsert_staging")
-    merged.repartition(*[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging).select(*cols)
+    merged = in_touched.join(gone, list(keys), "left_anti").select(*cols).unionByName(batch)
+    replace_partitions(spark, merged, path, schema, partition_by)
+    return _read(spark, path, schema)
+
+
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType | str, partition_by: Sequence[str]
+) -> None:
+    """Make ``rows`` the whole content of the partitions they fall in; other
+    partitions of the table at ``path`` keep their files.
+
+    The rows are first written to a fresh staging folder, because they are
+    usually computed from the very partitions being replaced.  They are written
+    as they are distributed (by the key of the merge that produced them), so a
+    partition holding a large share of the rows is still written by many tasks."""
+    staging = run_dir(spark, "partition_staging")
+    rows.write.partitionBy(*partition_by).parquet(staging)
+    staged = _read(spark, staging, schema)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return _read(spark, path, schema)
 
 
 def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
