@@ -252,8 +252,9 @@ class _PageParser(HTMLParser):
         self._push(tag, hides)
 
     def _close_open(self, t: _Table, tags) -> None:
-        """Implicitly close open rows, cells or sections of table ``t``."""
-        for i in range(len(self.stack) - 1, t.depth, -1):
+        """Implicitly close open rows, cells or sections of table ``t``: the
+        outermost open one closes, and everything opened inside it with it."""
+        for i in range(t.depth + 1, len(self.stack)):
             if self.stack[i][0] in tags:
                 self._pop_to(i)
                 return
