@@ -23,14 +23,19 @@ LOAD_TASK = "load"
 
 # Wording of the notices.
 SUBJECT = "Daily web-table ETL"
-RETRY_MESSAGE = "Task %s is being retried; attempts so far: %d"
-LOAD_FAILURE_MESSAGE = "Task %s failed after %d attempts; the warehouse table was not updated"
+RETRY_MESSAGE = "Task %s is being retried; attempts so far: %s"
+LOAD_FAILURE_MESSAGE = "Task %s failed after %s attempts; the warehouse table was not updated"
 SUCCESS_MESSAGE = "Run %d finished: the warehouse table was updated"
 FAILURE_MESSAGE = "Run %d failed: the warehouse table was not updated"
 
 OUTBOX_COLUMNS = ("run_id", "kind", "task_id", "attempt", "at", "subject", "message")
 
 
+def _count_text(try_number) -> F.Column:
+    """A try number as text; an event without one says ``unknown``."""
+    return F.coalesce(F.col(try_number).cast("string"), F.lit("unknown"))
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id`` (copies of an event are whole-row equal)."""
     return events.dropDuplicates(["event_id"])
@@ -80,7 +85,7 @@ def retry_alerts(events: DataFrame, tasks: Sequence[str] = EXTRACT_TASKS) -> Dat
         F.col("try_number").alias("attempt"),
         F.col("logged_at").alias("at"),
         F.lit(SUBJECT).alias("subject"),
-        F.format_string(RETRY_MESSAGE, F.col("task_id"), F.col("try_number")).alias("message"),
+        F.format_string(RETRY_MESSAGE, F.col("task_id"), _count_text("try_number")).alias("message"),
     )
 
 
@@ -101,7 +106,7 @@ def load_failure_alerts(events: DataFrame, task: str = LOAD_TASK) -> DataFrame:
         F.col("try_number").alias("attempts"),
         F.col("logged_at").alias("at"),
         F.lit(SUBJECT).alias("subject"),
-        F.format_string(LOAD_FAILURE_MESSAGE, F.lit(task), F.col("try_number")).alias("message"),
+        F.format_string(LOAD_FAILURE_MESSAGE, F.lit(task), _count_text("try_number")).alias("message"),
     )
 
 
@@ -141,7 +146,7 @@ def outbox_from_finals(finals: DataFrame, task: str = LOAD_TASK) -> DataFrame:
         F.col("try_number").alias("attempt"),
         F.col("logged_at").alias("at"),
         F.lit(SUBJECT).alias("subject"),
-        F.format_string(LOAD_FAILURE_MESSAGE, F.lit(task), F.col("try_number")).alias("message"),
+        F.format_string(LOAD_FAILURE_MESSAGE, F.lit(task), _count_text("try_number")).alias("message"),
     )
     success = F.col("state") == "success"
     outcomes = finals.select(

@@ -19,7 +19,7 @@ _FINALS = """finals AS (
 _RETRIES = """retries AS (
   SELECT run_id, task_id, try_number AS attempt, logged_at AS at,
          'Daily web-table ETL' AS subject,
-         printf('Task %s is being retried; attempts so far: %d', task_id, try_number) AS message
+         printf('Task %s is being retried; attempts so far: %s', task_id, coalesce(CAST(try_number AS VARCHAR), 'unknown')) AS message
   FROM ev WHERE state = 'up_for_retry' AND task_id IN ('extract_standings', 'extract_ranking'))"""
 
 _OUTCOMES = """outcomes AS (
@@ -32,7 +32,7 @@ _OUTCOMES = """outcomes AS (
 
 _LOAD_FAILURES = """load_failures AS (
   SELECT run_id, try_number AS attempts, logged_at AS at, 'Daily web-table ETL' AS subject,
-         printf('Task %s failed after %d attempts; the warehouse table was not updated', 'load', try_number) AS message
+         printf('Task %s failed after %s attempts; the warehouse table was not updated', 'load', coalesce(CAST(try_number AS VARCHAR), 'unknown')) AS message
   FROM finals WHERE task_id = 'load' AND state = 'failed')"""
 
 
