@@ -1,5 +1,5 @@
-"""Each alert rule returns what its plain SQL statement returns, on the tables
-with nulls, repeated rows and repeated keys."""
+"""Each job with a plain SQL statement returns what the statement returns, on
+the tables with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 import os
@@ -9,6 +9,10 @@ import pytest
 
 from tablewright import jobs
 from tablewright.operators.alerts_sql import ALERT_SQL
+from tablewright.operators.relational_sql import TARGET_SQL
+from tablewright.sources.pages_sql import PAGE_SQL
+
+REFERENCE_SQL = {**ALERT_SQL, **PAGE_SQL, **TARGET_SQL}
 
 
 def _norm(v):
@@ -29,14 +33,14 @@ def _key(r):
 def odd(data_dir):
     folder = os.path.join(data_dir, "odd")
     con = duckdb.connect()
-    for name in ("task_events", "dag_runs"):
+    for name in ("task_events", "dag_runs", "page_snapshots", "group_target"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return folder, con
 
 
-@pytest.mark.parametrize("name", sorted(ALERT_SQL))
-def test_rule_equals_its_sql(spark, odd, name):
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_equals_its_sql(spark, odd, name):
     folder, con = odd
     got = sorted(map(_key, getattr(jobs, name)(spark, folder).collect()))
-    want = sorted(map(_key, con.sql(ALERT_SQL[name]).fetchall()))
+    want = sorted(map(_key, con.sql(REFERENCE_SQL[name]).fetchall()))
     assert got == want
