@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import alerts as A
+from tablewright.operators.fidelity import table_fidelity
 from tablewright.operators import relational as R
 from tablewright.operators import staging as S
 from tablewright.operators.webtables import explode_tables, header_signatures as _signatures, parse_pages
@@ -94,6 +95,13 @@ def extract_titles(spark: SparkSession, folder: str) -> DataFrame:
     return parse_pages(pages).select("snapshot_id", "title")
 
 
+def html_table_fidelity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table of every usable snapshot, where its cell text differs from
+    what a reader of the page sees (see :mod:`tablewright.operators.fidelity`)."""
+    pages = P.usable(_snapshots(spark, folder)).select("snapshot_id", "html")
+    return table_fidelity(parse_pages(pages))
+
+
 def header_signatures(spark: SparkSession, folder: str) -> DataFrame:
     pages = P.usable(_snapshots(spark, folder)).select("snapshot_id", "url", "html")
     return _signatures(explode_tables(parse_pages(pages)))
