@@ -68,6 +68,18 @@ def _parser(carry: Sequence[str], html_col: str):
     return run
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """``pages`` over at least as many partitions as the cluster has cores.
+
+    Parsing is CPU-bound Python work, and a scan of few large row groups gives
+    few tasks.  A big corpus already scans into far more splits than cores and
+    is left as it is, so the round-robin shuffle only ever moves a small input."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Parse every page once: all other columns pass through, ``html`` becomes
     ``title STRING`` (last title element, entities decoded; NULL if none) and
@@ -76,6 +88,7 @@ def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     Select only the columns needed downstream before calling this: the scan
     below a Python stage cannot prune columns the stage receives.
     """
+    pages = _spread(pages)
     carry = [f.name for f in pages.schema.fields if f.name != html_col]
     schema = T.StructType(
         [f for f in pages.schema.fields if f.name != html_col]

@@ -37,8 +37,11 @@ def load_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows of the staged enriched files.
 
     Accepted rows have every value readable and fit the warehouse widths; they
-    carry a NULL ``fetched_at``.  Rejected rows keep their file and record number."""
-    b = S.enriched_batch(records)
+    carry a NULL ``fetched_at``.  Rejected rows keep their file and record number.
+
+    The typed batch is computed once and stored: the rejects, the upsert's
+    batch keys, its touched editions and its merged rows all read it."""
+    b = materialize(S.enriched_batch(records), name="load_batch")
     ok = F.col("_complete") & E.fits_widths()
     accepted = b.where(ok).select(
         *W.ENRICHED_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("fetched_at")
