@@ -6,7 +6,8 @@ page snapshots: ``snapshot_id, fetched_at``).  The answer for a left version is
 the right version with the greatest ``(time, id)`` whose ``time`` is not later.
 
 A single window over all versions in time order would run in one task, so the
-versions are cut into chunks of time (``date_trunc(chunk, time)``).  Within a
+versions are cut into chunks of time (``date_trunc(chunk, time)``, by hour
+unless told otherwise).  Within a
 chunk a running maximum over right versions, with right before left at equal
 times, answers every left version of the chunk; the newest right version of all
 earlier chunks comes from a running maximum over one summary row per chunk,
@@ -26,7 +27,7 @@ def asof_versions(
     time_col: str = "fetched_at",
     out_id: str = "asof_id",
     out_time: str = "asof_time",
-    chunk: str = "day",
+    chunk: str = "hour",
 ) -> DataFrame:
     """``left`` (distinct ``id_col, time_col``) with ``out_id, out_time`` of the
     newest right version not later than it; NULL when there is none."""
