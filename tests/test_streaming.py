@@ -41,3 +41,44 @@ def test_stream_with_restart_and_redelivered_file_equals_batch(spark, scratch):
     expect = extract_tables(every)
     assert stored.count() == 18
     assert rows(stored.select("snapshot_id", "table_idx", "rows")) == rows(expect.select("snapshot_id", "table_idx", "rows"))
+
+
+EVENT_SCHEMA = (
+    "event_id long, run_id long, dag_id string, task_id string, try_number int, state string, "
+    "logged_at timestamp_ntz, received_at timestamp_ntz, hostname string, message string"
+)
+
+
+def _event(i, run, task, tryn, state, minute, delay=0):
+    t = T0 + dt.timedelta(minutes=minute)
+    return (i, run, "etl", task, tryn, state, t, t + dt.timedelta(minutes=delay), "h", None)
+
+
+def test_alert_stream_across_restart_equals_batch_outbox(spark, scratch):
+    from tablewright.operators.alerts import notification_outbox
+    from tablewright.streaming.alerts_stream import read_outbox, streaming_alerts
+
+    # made-up run log, delivered in two parts
+    first = [
+        _event(1, 1, "extract_ranking", 1, "up_for_retry", 0),
+        _event(2, 1, "load", 1, "running", 5),
+        _event(3, 2, "load", 1, "failed", 10),
+    ]
+    second = [
+        _event(2, 1, "load", 1, "running", 5),  # redelivered
+        _event(4, 1, "load", 1, "success", 6),
+        _event(5, 2, "extract_standings", 1, "up_for_retry", 1, delay=120),  # arrives late
+        _event(3, 2, "load", 1, "failed", 10),  # redelivered
+    ]
+    landing, outbox, cp = f"{scratch}/landing", f"{scratch}/outbox", f"{scratch}/cp"
+    a = spark.createDataFrame(first, EVENT_SCHEMA)
+    b = spark.createDataFrame(second, EVENT_SCHEMA)
+    a.coalesce(1).write.mode("append").parquet(landing)
+    streaming_alerts(file_stream(spark, landing, a.schema), outbox, cp)
+    b.coalesce(1).write.mode("append").parquet(landing)
+    streaming_alerts(file_stream(spark, landing, a.schema), outbox, cp)
+
+    got = read_outbox(spark, outbox)
+    want = notification_outbox(a.unionByName(b))
+    assert rows(got.select(*want.columns)) == rows(want)
+    assert sorted(r.kind for r in got.collect()) == ["failure", "load_failure", "retry", "retry", "success"]
