@@ -5,13 +5,16 @@ Both sides are relations of versions ``(id, time)``, one row per version (for
 page snapshots: ``snapshot_id, fetched_at``).  The answer for a left version is
 the right version with the greatest ``(time, id)`` whose ``time`` is not later.
 
-A single window over all versions in time order would run in one task, so the
-versions are cut into chunks of time (``date_trunc(chunk, time)``, by hour
-unless told otherwise).  Within a
-chunk a running maximum over right versions, with right before left at equal
-times, answers every left version of the chunk; the newest right version of all
-earlier chunks comes from a running maximum over one summary row per chunk,
-which stays small however many versions there are.
+Both sides are first reduced to distinct times (the newest right version per
+time comes from a grouped maximum that combines map-side), so many versions
+sharing one time never meet in one task; the answers are joined back to the
+left versions by time.  A single window over all times in order would still
+run in one task, so the times are cut into chunks (``date_trunc(chunk, time)``,
+by hour unless told otherwise).  Within a chunk a running maximum over right
+versions, with right before left at equal times, answers every left time of
+the chunk; the newest right version of all earlier chunks comes from a running
+maximum over one summary row per chunk, which stays small however many
+versions there are.
 """
 
 from __future__ import annotations
@@ -32,28 +35,34 @@ def asof_versions(
     """``left`` (distinct ``id_col, time_col``) with ``out_id, out_time`` of the
     newest right version not later than it; NULL when there is none."""
     l_ = left.select(F.col(id_col).alias("_id"), F.col(time_col).alias("_t")).distinct()
-    r_ = right.select(F.col(id_col).alias("_id"), F.col(time_col).alias("_t")).distinct()
-    both = l_.select("_id", "_t", F.lit(1).alias("_side")).unionByName(
-        r_.select("_id", "_t", F.lit(0).alias("_side"))
-    ).withColumn("_chunk", F.date_trunc(chunk, F.col("_t")))
+    version = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"))
+    # the newest right version at each right time: many versions sharing a
+    # time combine map-side into one row
+    r_t = right.groupBy(F.col(time_col).alias("_t")).agg(F.max(version).alias("_v"))
+    l_t = l_.select("_t").distinct()
+    none = F.lit(None).cast(r_t.schema["_v"].dataType)
+    both = (
+        l_t.select("_t", F.lit(1).alias("_side"), none.alias("_v"))
+        .unionByName(r_t.select("_t", F.lit(0).alias("_side"), "_v"))
+        .withColumn("_chunk", F.date_trunc(chunk, F.col("_t")))
+    )
 
-    right_version = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), F.col("_id").alias("id")))
     # newest right version of every earlier chunk
-    per_chunk = both.groupBy("_chunk").agg(F.max(right_version).alias("_newest"))
+    per_chunk = both.groupBy("_chunk").agg(F.max("_v").alias("_newest"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_chunk.select("_chunk", F.max("_newest").over(earlier).alias("_prior"))
 
-    # within the chunk: right versions sort before left ones at equal times
+    # within the chunk: at most one right and one left row per time, right first
     within = (
         Window.partitionBy("_chunk")
-        .orderBy("_t", "_side", "_id")
+        .orderBy("_t", "_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    lefts = both.withColumn("_inner", F.max(right_version).over(within)).where(F.col("_side") == 1)
-    best = F.greatest(F.col("_inner"), F.col("_prior"))
-    return lefts.join(prior, "_chunk", "left").select(
+    answers = both.withColumn("_inner", F.max("_v").over(within)).where(F.col("_side") == 1)
+    answers = answers.join(prior, "_chunk", "left").select("_t", F.greatest("_inner", "_prior").alias("_best"))
+    return l_.join(answers, "_t", "left").select(
         F.col("_id").alias(id_col),
         F.col("_t").alias(time_col),
-        best["id"].alias(out_id),
-        best["t"].alias(out_time),
+        F.col("_best.id").alias(out_id),
+        F.col("_best.t").alias(out_time),
     )
