@@ -77,10 +77,16 @@ def duplicate_groups(df: DataFrame, show: Sequence[str]) -> DataFrame:
 
 
 def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by at least two rows, with the row count and distinct row count."""
+    """Keys held by at least two rows, with the row count and distinct row count.
+
+    Rows are first counted per distinct whole row (NULLs equal), then per key:
+    the key's rows are the sum of those counts and its distinct rows their
+    number.  Both steps are counts and sums that combine map-side, so a key
+    holding a large share of the rows is never gathered in one task."""
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(_whole_row(df)).alias("n_distinct"))
+        per_row.groupBy(*keys)
+        .agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         .where(F.col("n_rows") >= 2)
     )
 

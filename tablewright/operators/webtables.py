@@ -177,9 +177,19 @@ def header_is(t: F.Column, header: Sequence[str]) -> F.Column:
 
 
 def header_signatures(tables: DataFrame) -> DataFrame:
-    """How many tables, pages and URLs carry each distinct ``(header, header_depth)``."""
-    return tables.groupBy("header", "header_depth").agg(
-        F.count(F.lit(1)).alias("n_tables"),
-        F.count_distinct("snapshot_id").alias("n_snapshots"),
-        F.count_distinct("url").alias("n_urls"),
+    """How many tables, pages and URLs carry each distinct ``(header, header_depth)``.
+
+    A snapshot belongs to one URL, so the tables are counted per header, URL
+    and snapshot, then per header and URL, then per header.  Every step is a
+    count or a sum that combines map-side, so a header carried by a large share
+    of all tables costs no single task more than its share."""
+    sig = ["header", "header_depth"]
+    per_snapshot = tables.groupBy(*sig, "url", "snapshot_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_url = per_snapshot.groupBy(*sig, "url").agg(
+        F.sum("_n").alias("_n"), F.count("snapshot_id").alias("_snapshots")
+    )
+    return per_url.groupBy(*sig).agg(
+        F.sum("_n").cast("bigint").alias("n_tables"),
+        F.sum("_snapshots").cast("bigint").alias("n_snapshots"),
+        F.count("url").alias("n_urls"),
     )

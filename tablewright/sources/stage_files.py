@@ -98,9 +98,13 @@ def truncated_files(lines: DataFrame) -> DataFrame:
         F.max_by(F.struct("n_fields", "closed", "record_seq"), "record_seq").alias("last"),
         F.min_by("n_fields", "record_seq").alias("header_width"),
     )
-    lines_per_file = lines.groupBy("file_path").agg(
-        F.count_distinct("line_no").cast("int").alias("n_lines"),
-        F.max_by("line", "line_no").alias("last_line"),
+    # copies of a line are alike, so one per (file_path, line_no) is kept before
+    # counting; the count and max_by then combine map-side even for a huge file
+    lines_per_file = (
+        lines.where(F.col("line_no").isNotNull())
+        .dropDuplicates(["file_path", "line_no"])
+        .groupBy("file_path")
+        .agg(F.count(F.lit(1)).cast("int").alias("n_lines"), F.max_by("line", "line_no").alias("last_line"))
     )
     bad = per_file.where(
         (F.col("last.record_seq") > 1)
