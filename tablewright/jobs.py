@@ -20,6 +20,7 @@ from tablewright.operators import staging as S
 from tablewright.operators.webtables import explode_tables, header_signatures as _signatures, parse_pages
 from tablewright.plans import enrichment as E
 from tablewright.plans import extraction as X
+from tablewright.plans import history as H
 from tablewright.plans import worldcup as W
 from tablewright.plans.pipeline import (
     enriched_stage_view,
@@ -178,6 +179,11 @@ def extract_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def standings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetched version of each team's standings row, paired with the one before."""
+    return H.standings_history(X.extract_standings(_extracts(spark, folder)))
+
+
 def ranking_latest(spark: SparkSession, folder: str) -> DataFrame:
     return X.ranking_latest(_extracts(spark, folder))
 

@@ -24,19 +24,24 @@ def micros(col: str | Column) -> Column:
 
 
 def running_max_before(
-    df: DataFrame, key: str, order: str, value: str, out: str, chunk: str = "day"
+    df: DataFrame, key: str, order: str, value: str, out: str, chunk: str = "day", tiebreak: str | None = None
 ) -> DataFrame:
     """Add ``out``: max of ``value`` over rows of the same ``key`` with a smaller ``order``.
 
     ``order`` is a timestamp column; ``chunk`` is a ``date_trunc`` unit.
-    Rows with equal ``order`` do not see each other.
+    Rows with equal ``order`` do not see each other, unless ``tiebreak`` names a
+    column that orders them: then a row sees the rows with a smaller
+    ``(order, tiebreak)``.
     """
     tmp_chunk, tmp_t = "__chunk", "__t"
     d = df.withColumn(tmp_chunk, F.date_trunc(chunk, F.col(order))).withColumn(tmp_t, micros(order))
     summary = d.groupBy(key, tmp_chunk).agg(F.max(value).alias("__cmax"))
     earlier = Window.partitionBy(key).orderBy(tmp_chunk).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(key, tmp_chunk, F.max("__cmax").over(earlier).alias("__prior"))
-    within = Window.partitionBy(key, tmp_chunk).orderBy(tmp_t).rangeBetween(Window.unboundedPreceding, -1)
+    if tiebreak is None:
+        within = Window.partitionBy(key, tmp_chunk).orderBy(tmp_t).rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        within = Window.partitionBy(key, tmp_chunk).orderBy(tmp_t, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__inner", F.max(value).over(within))
     return (
         d.join(summary, [key, tmp_chunk], "left")
