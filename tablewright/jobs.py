@@ -211,6 +211,13 @@ def enrich_standings(spark: SparkSession, folder: str) -> DataFrame:
     return R.sort_rows(rows, "rank_position", ("team", "edition"))
 
 
+def ranking_asof_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Every standings row of every snapshot, enriched with the ranking that was
+    newest when its page was fetched (complete rows only)."""
+    ex = _extracts(spark, folder, keep=True)
+    return E.enrich_asof(X.extract_standings(ex), X.extract_ranking(ex))
+
+
 def unranked_teams(spark: SparkSession, folder: str) -> DataFrame:
     return E.unranked_teams(*_current(spark, folder))
 

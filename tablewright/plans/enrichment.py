@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import clean_cell
 from tablewright.operators import relational as R
+from tablewright.operators.asof import asof_versions
 from tablewright.plans import worldcup as W
 
 _RANKING_SIDE = ("team", "rank_position", "movement", "continent", "confederation", "rank_points")
@@ -55,6 +56,20 @@ def enriched_rows(standings: DataFrame, ranking: DataFrame) -> DataFrame:
     return j.select(*W.ENRICHED_COLUMNS, "fetched_at").where(complete())
 
 
+def enrich_asof(rows: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Standings ``rows`` (with ``snapshot_id, fetched_at``) joined by exact team
+    name to the ranking snapshot that was newest at each row's ``fetched_at``;
+    rows left with a missing value are dropped.  ``ranking`` holds the typed
+    rows of any number of ranking snapshots (``snapshot_id, fetched_at, team``
+    and the ranking columns)."""
+    asof = asof_versions(rows.select("snapshot_id", "fetched_at"), ranking.select("snapshot_id", "fetched_at"))
+    r = ranking.select(
+        F.col("snapshot_id").alias("asof_id"), "team", "rank_position", "continent", "confederation", "rank_points"
+    )
+    j = rows.join(asof.select("snapshot_id", "asof_id"), "snapshot_id").join(r, ["asof_id", "team"])
+    return j.select(*W.ENRICHED_COLUMNS, "fetched_at").where(complete())
+
+
 def enrich_standings(standings: DataFrame, ranking: DataFrame) -> DataFrame:
     """Complete rows, best rank first (ties by team, then edition)."""
     rows = enriched_rows(standings, ranking).select(*W.ENRICHED_COLUMNS)

@@ -27,10 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.asof import asof_versions
 from tablewright.plans import extraction as X
 from tablewright.plans import worldcup as W
-from tablewright.plans.enrichment import complete
+from tablewright.plans.enrichment import enrich_asof
 from tablewright.plans.workspace import materialize
 from tablewright.sinks.warehouse import ensure_table, replace_partitions, upsert_table
 from tablewright.streaming.batches import read_store, run_until_caught_up, write_batch
@@ -61,17 +60,6 @@ def merge_winners(state: DataFrame, new_rows: DataFrame) -> DataFrame:
     return cand.join(win, KEYS).where(version == F.col("_win")).drop("_win")
 
 
-def enrich_asof(rows: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Standings ``rows`` with the ranking columns of the ranking snapshot newest
-    at each row's ``fetched_at``; rows with a missing value are dropped."""
-    asof = asof_versions(rows.select("snapshot_id", "fetched_at"), ranking.select("snapshot_id", "fetched_at"))
-    r = ranking.select(
-        F.col("snapshot_id").alias("asof_id"), "team", "rank_position", "continent", "confederation", "rank_points"
-    )
-    j = rows.join(asof.select("snapshot_id", "asof_id"), "snapshot_id").join(r, ["asof_id", "team"])
-    return j.select(*W.ENRICHED_COLUMNS, "fetched_at").where(complete())
-
-
 def _sink(target: str, state: str):
     standings_path = f"{state.rstrip('/')}/standings"
     ranking_store = f"{state.rstrip('/')}/ranking"
