@@ -48,3 +48,27 @@ def test_asof_versions_matches_brute_force(spark):
         cands = [(t2, j) for j, t2 in right if t2 <= t]
         best = max(cands) if cands else None
         assert got[i] == ((best[1], best[0]) if best else (None, None))
+
+
+def test_asof_versions_across_many_sorted_partitions(spark):
+    # keep the sort's partitions apart so answers must carry over partition edges
+    conf = spark.conf
+    old = (conf.get("spark.sql.adaptive.coalescePartitions.enabled"), conf.get("spark.sql.shuffle.partitions"))
+    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        rnd = random.Random(11)
+        left = [(i, T0 + dt.timedelta(minutes=rnd.randrange(0, 3000))) for i in range(300)]
+        # right versions are rare, so most partitions hold none of them
+        right = [(5000 + i, T0 + dt.timedelta(minutes=rnd.randrange(0, 3000))) for i in range(6)]
+        right += [(6000, right[0][1]), (6001, right[0][1])]  # versions sharing a time
+        ldf = spark.createDataFrame(left, "snapshot_id long, fetched_at timestamp_ntz")
+        rdf = spark.createDataFrame(right, "snapshot_id long, fetched_at timestamp_ntz")
+        got = {r.snapshot_id: (r.asof_id, r.asof_time) for r in asof_versions(ldf, rdf).collect()}
+    finally:
+        conf.set("spark.sql.adaptive.coalescePartitions.enabled", old[0])
+        conf.set("spark.sql.shuffle.partitions", old[1])
+    for i, t in left:
+        cands = [(t2, j) for j, t2 in right if t2 <= t]
+        best = max(cands) if cands else None
+        assert got[i] == ((best[1], best[0]) if best else (None, None))
