@@ -1,10 +1,14 @@
 """Running aggregates in a per-key order that stay parallel on hot keys.
 
 A window ``partitionBy(key).orderBy(t)`` sends every row of a key to one task.
-When a single key can hold a large share of the data, these helpers split each
-key into chunks of its ordering column, aggregate each chunk, carry the totals
-of earlier chunks over with a small window on the chunk summaries, and finish
-with a window per ``(key, chunk)``.
+When a single key can hold a large share of the data, these helpers sort the
+rows globally by ``(key, order)`` instead: the sort range-partitions them on
+sampled bounds, so a hot key spreads over many partitions, and the sorted
+result is stored so that each row's partition is fixed.  Each partition
+aggregates its share of every key with a window per ``(partition, key)``; the
+totals of a key's earlier partitions, one summary row per partition and key,
+are carried over with a small window.  Rows with equal sort values always land
+in the same partition, so ties behave as in a single window.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.plans.workspace import materialize
+
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
@@ -23,48 +29,50 @@ def micros(col: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c.cast("timestamp_ntz"))
 
 
+def _sorted_parts(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """``df`` sorted by ``key, *order`` and stored, with its partition as ``__part``."""
+    ordered = df.orderBy(key, *order).withColumn("__part", F.spark_partition_id())
+    return materialize(ordered, name=name)
+
+
 def running_max_before(
-    df: DataFrame, key: str, order: str, value: str, out: str, chunk: str = "day", tiebreak: str | None = None
+    df: DataFrame, key: str, order: str, value: str, out: str, tiebreak: str | None = None
 ) -> DataFrame:
     """Add ``out``: max of ``value`` over rows of the same ``key`` with a smaller ``order``.
 
-    ``order`` is a timestamp column; ``chunk`` is a ``date_trunc`` unit.
-    Rows with equal ``order`` do not see each other, unless ``tiebreak`` names a
-    column that orders them: then a row sees the rows with a smaller
-    ``(order, tiebreak)``.
+    ``order`` is a timestamp column.  Rows with equal ``order`` do not see each
+    other, unless ``tiebreak`` names a column that orders them: then a row sees
+    the rows with a smaller ``(order, tiebreak)``.
     """
-    tmp_chunk, tmp_t = "__chunk", "__t"
-    d = df.withColumn(tmp_chunk, F.date_trunc(chunk, F.col(order))).withColumn(tmp_t, micros(order))
-    summary = d.groupBy(key, tmp_chunk).agg(F.max(value).alias("__cmax"))
-    earlier = Window.partitionBy(key).orderBy(tmp_chunk).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, tmp_chunk, F.max("__cmax").over(earlier).alias("__prior"))
+    sort = ["__t"] + ([tiebreak] if tiebreak else [])
+    d = _sorted_parts(df.withColumn("__t", micros(order)), key, sort, "running_max")
+    per = d.groupBy("__part", key).agg(F.max(value).alias("__pmax"))
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select("__part", key, F.max("__pmax").over(earlier).alias("__prior"))
     if tiebreak is None:
-        within = Window.partitionBy(key, tmp_chunk).orderBy(tmp_t).rangeBetween(Window.unboundedPreceding, -1)
+        within = Window.partitionBy("__part", key).orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
     else:
-        within = Window.partitionBy(key, tmp_chunk).orderBy(tmp_t, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+        within = Window.partitionBy("__part", key).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__inner", F.max(value).over(within))
     return (
-        d.join(summary, [key, tmp_chunk], "left")
+        d.join(per, ["__part", key], "left")
         .withColumn(out, F.greatest("__prior", "__inner"))
-        .drop(tmp_chunk, tmp_t, "__prior", "__inner")
+        .drop("__part", "__t", "__prior", "__inner")
     )
 
 
-def running_sum(
-    df: DataFrame, key: str, order: str, value: str, out: str, chunk_size: int = 100_000
-) -> DataFrame:
-    """Add ``out``: inclusive running sum of ``value`` per ``key`` in ``order`` (an integer column).
+def running_sum(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: inclusive running sum of ``value`` per ``key`` in ``order``.
 
-    Rows are cut into chunks of ``chunk_size`` consecutive ``order`` values.
-    """
-    d = df.withColumn("__chunk", F.floor(F.col(order) / F.lit(chunk_size)))
-    summary = d.groupBy(key, "__chunk").agg(F.sum(value).alias("__csum"))
-    earlier = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, "__chunk", F.coalesce(F.sum("__csum").over(earlier), F.lit(0)).alias("__prior"))
-    within = Window.partitionBy(key, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ``order`` must not repeat within a key."""
+    d = _sorted_parts(df, key, [order], "running_sum")
+    per = d.groupBy("__part", key).agg(F.sum(value).alias("__psum"))
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select("__part", key, F.coalesce(F.sum("__psum").over(earlier), F.lit(0)).alias("__prior"))
+    within = Window.partitionBy("__part", key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("__inner", F.sum(value).over(within))
     return (
-        d.join(summary, [key, "__chunk"], "left")
+        d.join(per, ["__part", key], "left")
         .withColumn(out, (F.col("__prior") + F.col("__inner")).cast("bigint"))
-        .drop("__chunk", "__prior", "__inner")
+        .drop("__part", "__prior", "__inner")
     )

@@ -7,7 +7,7 @@ is paired with the one before it and flagged when any number or the goal
 difference differs.
 
 The previous version comes from a running maximum of ``(fetched_at,
-snapshot_id)`` that is cut into chunks of time (see
+snapshot_id)`` over a global sort (see
 :func:`tablewright.operators.prefix.running_max_before`), not from a ``lag``
 window over the whole key, so a team fetched very often still spreads over
 many tasks; the pairing is then a join on the previous snapshot's id.
@@ -37,12 +37,12 @@ def standings_versions(standings: DataFrame) -> DataFrame:
     )
 
 
-def standings_history(standings: DataFrame, chunk: str = "day") -> DataFrame:
+def standings_history(standings: DataFrame) -> DataFrame:
     """Every version of every key with the previous version's id, time and
     points, and ``changed`` (true for a key's first version)."""
     v = standings_versions(standings).withColumn("_key", F.struct(*_KEYS))
     v = v.withColumn("_version", F.struct("fetched_at", "snapshot_id"))
-    v = running_max_before(v, "_key", "fetched_at", "_version", "_prev", chunk, tiebreak="snapshot_id")
+    v = running_max_before(v, "_key", "fetched_at", "_version", "_prev", tiebreak="snapshot_id")
     prev = v.select(
         *[F.col(k).alias(f"_p_{k}") for k in _KEYS],
         F.col("snapshot_id").alias("prev_snapshot_id"),

@@ -68,18 +68,18 @@ def fetch_failures(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def late_snapshots(snapshots: DataFrame, chunk: str = "day") -> DataFrame:
+def late_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots ingested after a newer snapshot of the same URL had arrived.
 
     ``newest_before`` is the greatest ``fetched_at`` among snapshots of the URL
     ingested strictly earlier; the snapshot is late when that exceeds its own.
-    The running maximum is computed per URL and ingestion ``chunk`` (see
+    The running maximum runs over a global sort by URL and ingestion time (see
     :func:`tablewright.operators.prefix.running_max_before`), so a URL fetched
     very often is spread over many tasks.
     """
     s = snapshots.select("snapshot_id", "url", "fetched_at", "ingested_at")
     return (
-        running_max_before(s, "url", "ingested_at", "fetched_at", "newest_before", chunk)
+        running_max_before(s, "url", "ingested_at", "fetched_at", "newest_before")
         .where(F.col("newest_before") > F.col("fetched_at"))
         .select("snapshot_id", "url", "fetched_at", "ingested_at", "newest_before")
     )

@@ -9,8 +9,8 @@ header.
 
 Finding where records start needs the number of quotes on all earlier lines of
 the file.  That prefix count is computed with
-:func:`tablewright.operators.prefix.running_sum`, which cuts each file into
-chunks of lines, so one very large file still spreads over many tasks.
+:func:`tablewright.operators.prefix.running_sum` over a global sort by file and
+line, so one very large file still spreads over many tasks.
 """
 
 from __future__ import annotations

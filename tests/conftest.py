@@ -31,6 +31,18 @@ def scratch():
     return tempfile.mkdtemp(prefix="tw-case-", dir="/tmp")
 
 
+@pytest.fixture
+def many_parts(spark):
+    """Keep sorted partitions apart, so that totals must carry over partition edges."""
+    conf = spark.conf
+    old = (conf.get("spark.sql.adaptive.coalescePartitions.enabled"), conf.get("spark.sql.shuffle.partitions"))
+    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    conf.set("spark.sql.shuffle.partitions", "8")
+    yield
+    conf.set("spark.sql.adaptive.coalescePartitions.enabled", old[0])
+    conf.set("spark.sql.shuffle.partitions", old[1])
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]

@@ -12,7 +12,7 @@ SCHEMA = (
 T0 = dt.datetime(2024, 6, 1)
 
 
-def test_history_matches_brute_force(spark):
+def test_history_matches_brute_force(spark, many_parts):
     rnd = random.Random(7)
     data = []
     for sid in range(1, 61):

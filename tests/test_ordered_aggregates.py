@@ -14,7 +14,7 @@ def _times(n, seed):
     return [T0 + dt.timedelta(hours=rnd.randrange(0, 24 * 6)) for _ in range(n)]
 
 
-def test_running_max_before_on_a_hot_key_spanning_days(spark):
+def test_running_max_before_on_a_hot_key_spanning_days(spark, many_parts):
     rnd = random.Random(1)
     ts = _times(400, 2)
     # key "hot" holds most rows; equal times must not see each other
@@ -28,10 +28,10 @@ def test_running_max_before_on_a_hot_key_spanning_days(spark):
     assert got == want
 
 
-def test_running_sum_crosses_chunks(spark):
+def test_running_sum_crosses_partitions(spark, many_parts):
     data = [("a" if i % 5 else "b", i, i % 3) for i in range(250)]
     df = spark.createDataFrame(data, "key string, o long, v int")
-    got = {(r.key, r.o): r.s for r in running_sum(df, "key", "o", "v", "s", chunk_size=16).collect()}
+    got = {(r.key, r.o): r.s for r in running_sum(df, "key", "o", "v", "s").collect()}
     for k, o, _ in data:
         assert got[(k, o)] == sum(v for k2, o2, v in data if k2 == k and o2 <= o)
 
