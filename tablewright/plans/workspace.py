@@ -1,9 +1,10 @@
 """Where jobs keep what they write, and how they cut lineage.
 
-Jobs write into the shared folder the session names in ``spark.checkpoint.dir``;
-when that is unset they use the session's ``spark.sql.warehouse.dir``.  Every
-run takes a fresh sub-folder, so a retried or concurrent run never sees another
-run's files, and nothing is ever deleted.
+Jobs write below the session's checkpoint folder: ``spark.checkpoint.dir``, or
+the folder given to ``SparkContext.setCheckpointDir``. Only when neither is set
+do they use ``spark.sql.warehouse.dir``, which a cluster must then be able to
+share. Every run takes a fresh sub-folder, so a retried or concurrent run never
+sees another run's files.
 """
 
 from __future__ import annotations
@@ -14,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def base_dir(spark: SparkSession) -> str:
-    conf = spark.conf
-    path = conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir")
+    """The shared folder of the session; an error if a cluster would write to a machine's own disk."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    path = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local[") and path.startswith(("file:", "/")):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {path} is on one machine")
     return path.rstrip("/")
 
 
@@ -25,14 +31,39 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None, name: str = "stage") -> DataFrame:
-    """Compute ``df`` once and return a DataFrame reading the stored result.
+    """Compute ``df`` once, as Parquet in a fresh run folder, and return a DataFrame reading it.
 
-    Uses a reliable checkpoint when the context has a checkpoint folder, else
-    writes Parquet to a fresh run folder.  Either survives the loss of executors.
+    The files survive the loss of executors, and readers take only the columns they need.
     """
     spark = spark or df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, removed when the run ends.
+
+    >>> with Scratch(spark, "job") as scratch:
+    ...     parts = scratch.store(wide)
+    ...     return materialize(parts.groupBy("key").count())
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.folder = run_dir(spark, name)
+        self._stored = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and return a DataFrame reading the stored result."""
+        self._stored += 1
+        path = f"{self.folder}/{self._stored}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
