@@ -11,9 +11,10 @@ similarity of at least ``threshold``. The steps:
    probability that it reaches the threshold is below ``miss``.
 3. In a first pass each bucket offers only enough pairs to hold together what
    looks alike. They are verified on the full sets, and what they link becomes
-   one component. The second pass offers every remaining pair between
-   different components. So a group of thousands of copies isn't compared in
-   all its pairs on full sets, yet no link between components is skipped.
+   one component. The second pass finds every class that may still link to
+   another component, and tests it against that component's members, which lie
+   together in shelves of a bounded size. So a group of thousands of copies
+   isn't verified pair by pair, yet no link between components is skipped.
 
 Large buckets are cut into blocks of a bounded size; the first pass compares
 within blocks, the second also every block with every other.
@@ -39,6 +40,8 @@ BANDS, ROWS = 48, 5
 BATCH = 48
 #: Classes of a bucket that are compared in one block.
 BLOCK = 512
+#: Classes of a component whose full sets are held together.
+SHELF = 64
 
 _RANDOM = np.random.default_rng(75_025)
 _FLIPS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -87,8 +90,8 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], words: int) -> Itera
 
 
 def _locator() -> Column:
-    """Finds a text again: its document's id, or a hash of the text if that is null."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    """Finds a class's text again, also where ids are null or repeated."""
+    return F.xxhash64("doc_id", "text")
 
 
 @cache
@@ -144,14 +147,14 @@ def _forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare_batches(
     batches: Iterator[pa.RecordBatch], threshold: float, miss: float, spanning: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Pairs of each group of rows with the same ``key, low, high``, which follow each other.
+    """What may still be linked in each group of rows with the same ``key, low, high``, which follow each other.
 
     If ``low < high`` the group holds two blocks, and only pairs across them count."""
     limits = least_matches(threshold, miss)
-    columns = ("key", "low", "high", "block", "node", "n_shingles", "component")
+    columns = ("key", "low", "high", "block", "node", "n_shingles", "component", "members", "shelf")
     held: dict[str, np.ndarray] | None = None
 
-    def pairs(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def compare(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         group = np.flatnonzero(_changes(rows)).tolist() + [len(rows["key"])]
         lefts, rights, size = [], [], 0
         for start, end in zip(group, group[1:]):
@@ -160,23 +163,31 @@ def _compare_batches(
             rights.append(b + start)
             size += len(a)
             if size > 200_000 or end == group[-1]:
-                yield choose(rows, np.concatenate(lefts), np.concatenate(rights))
+                a, b, matches = likely(rows, np.concatenate(lefts), np.concatenate(rights))
+                yield span(rows, a, b, matches) if spanning else visits(rows, a, b)
                 lefts, rights, size = [], [], 0
 
-    def choose(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    def likely(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = rows["n_shingles"]
         able = np.minimum(n[a], n[b]) >= threshold * np.maximum(n[a], n[b]) - 1e-9
         able &= (rows["low"][a] == rows["high"][a]) | (rows["block"][a] != rows["block"][b])
         able &= rows["component"][a] != rows["component"][b]
         a, b = a[able], b[able]
         alive, matches = _alike(rows["signature"], a, b, limits)
-        a, b = rows["node"][a[alive]], rows["node"][b[alive]]
-        if spanning:
-            order = np.lexsort((np.maximum(a, b), np.minimum(a, b), -matches))
-            order = order[_forest(a[order], b[order])]
-            a, b = a[order], b[order]
-        both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+        return a[alive], b[alive], matches
+
+    def span(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> pa.RecordBatch:
+        a, b = rows["node"][a], rows["node"][b]
+        order = np.lexsort((np.maximum(a, b), np.minimum(a, b), -matches))
+        order = order[_forest(a[order], b[order])]
+        return _unique_rows(a=np.minimum(a, b)[order], b=np.maximum(a, b)[order])
+
+    def visits(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        # The class of the smaller component visits the shelf of the other.
+        sizes, components = rows["members"], rows["component"]
+        swap = (sizes[a] > sizes[b]) | ((sizes[a] == sizes[b]) & (components[a] > components[b]))
+        a, b = np.where(swap, b, a), np.where(swap, a, b)
+        return _unique_rows(node=rows["node"][a], component=components[b], shelf=rows["shelf"][b])
 
     for batch in batches:
         if not len(batch):
@@ -188,9 +199,14 @@ def _compare_batches(
         last = int(np.flatnonzero(_changes(rows))[-1])
         held = {c: v[last:] for c, v in rows.items()}
         if last:
-            yield from pairs({c: v[:last] for c, v in rows.items()})
+            yield from compare({c: v[:last] for c, v in rows.items()})
     if held is not None:
-        yield from pairs(held)
+        yield from compare(held)
+
+
+def _unique_rows(**columns: np.ndarray) -> pa.RecordBatch:
+    rows = np.unique(np.stack(list(columns.values()), axis=1).astype(np.int64), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names=list(columns))
 
 
 def _changes(rows: dict[str, np.ndarray]) -> np.ndarray:
@@ -204,10 +220,14 @@ def _triangle(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
 
 
-def _candidates(members: DataFrame, threshold: float, miss: float, spanning: bool) -> DataFrame:
-    """Pairs ``a < b`` of classes that share a bucket and may reach the threshold.
+def _compare(members: DataFrame, threshold: float, miss: float, spanning: bool) -> DataFrame:
+    """What may be linked among the classes of each bucket.
 
-    ``members`` has a row for each class of each bucket, with the bucket's ``size``."""
+    ``members`` has a row for each class of each bucket, with the bucket's
+    ``size`` and the class's ``component``, the component's number of
+    ``members`` and its ``shelf`` there. Returns pairs ``a < b`` that span what
+    looks alike, or the shelves ``component, shelf`` that each ``node`` must
+    still be tested against."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = members.withColumn("block", F.pmod(F.xxhash64("node", "key"), blocks).cast("int"))
     if spanning:
@@ -217,12 +237,16 @@ def _candidates(members: DataFrame, threshold: float, miss: float, spanning: boo
         members = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(
             {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         )
-    grouped = members.select("key", "low", "high", "block", "node", "n_shingles", "component", "signature").repartition(
-        "key", "low", "high"
-    )
+    group = ["key", "low", "high"]
+    columns = [*group, "block", "node", "n_shingles", "component", "members", "shelf", "signature"]
     return (
-        grouped.sortWithinPartitions("key", "low", "high")
-        .mapInArrow(lambda batches: _compare_batches(batches, threshold, miss, spanning), "a long, b long")
+        members.select(*columns)
+        .repartition(*group)
+        .sortWithinPartitions(*group)
+        .mapInArrow(
+            lambda batches: _compare_batches(batches, threshold, miss, spanning),
+            "a long, b long" if spanning else "node long, component long, shelf long",
+        )
         .distinct()
     )
 
@@ -247,6 +271,47 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Da
     return joined.mapInArrow(lambda batches: _confirm_batches(batches, percent, words), "a long, b long")
 
 
+def _visit_batches(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iterator[pa.RecordBatch]:
+    """Test visitors against the shelf whose rows come before theirs; one link for each visitor that has any."""
+    shelf: tuple[int, int] | None = None
+    nodes: list[int] = []
+    sets: list[np.ndarray] = []
+    for batch in batches:
+        found: list[tuple[int, int]] = []
+        places = list(zip(batch["component"].to_pylist(), batch["shelf"].to_pylist()))
+        visiting, names = batch["visiting"].to_pylist(), batch["node"].to_pylist()
+        for first, texts in text_slices(batch["text"]):
+            shingles, counts = shingle_sets(texts, words)
+            for i, own in enumerate(np.split(shingles, np.cumsum(counts)[:-1]), start=first):
+                if places[i] != shelf:
+                    shelf, nodes, sets = places[i], [], []
+                if not visiting[i]:
+                    nodes.append(names[i])
+                    sets.append(own)
+                    continue
+                sizes = np.array([len(x) for x in sets])
+                there = np.concatenate(sets)
+                same = own[np.minimum(np.searchsorted(own, there), len(own) - 1)] == there
+                shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
+                linked = np.flatnonzero(100 * shared >= percent * (sizes + len(own) - shared))
+                if len(linked):
+                    found.append((names[i], nodes[linked[0]]))
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def _visit(visits: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links between the visiting classes and the members of the shelves they visit."""
+    place = ["component", "shelf"]
+    hosts = groups.join(visits.select(*place).distinct(), place, "left_semi").select("node", *place)
+    rows = visits.select("node", *place, F.lit(True).alias("visiting")).unionByName(hosts.withColumn("visiting", F.lit(False)))
+    return (
+        rows.join(_texts(docs, groups, rows.select("node").distinct()), "node")
+        .repartition(*place)
+        .sortWithinPartitions(*place, "visiting", "node")
+        .mapInArrow(lambda batches: _visit_batches(batches, percent, words), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, miss: float = 1e-5) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
@@ -278,17 +343,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, miss: fl
         members = scratch.store(members)
 
         # First pass: every class is a component of its own.
-        tried = scratch.store(_candidates(members.withColumn("component", F.col("node")), threshold, miss, spanning=True))
-        links = scratch.store(_confirm(tried, _texts(narrow, classes, tried), percent, words))
+        alone = {"component": F.col("node"), "members": F.lit(1), "shelf": F.lit(0)}
+        pairs = scratch.store(_compare(members.withColumns(alone), threshold, miss, spanning=True))
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        links = scratch.store(_confirm(pairs, _texts(narrow, classes, ends), percent, words))
         components = connected_components(links, scratch)
 
         # Second pass: what remains between components.
-        members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        counts = components.groupBy("component").agg(F.count("*").alias("members"))
+        shelf = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / SHELF)).cast("int")
+        placed = components.join(counts, "component").withColumn("shelf", shelf)
+        groups = classes.select("node", "locator").join(placed, "node", "left")
+        groups = scratch.store(groups.select("node", "locator", *[F.coalesce(c, alone[c]).alias(c) for c in alone]))
+        members = members.join(groups.drop("locator"), "node")
         unsettled = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
         members = members.join(unsettled.where("least != most").select("key"), "key", "left_semi")
-        rest = _candidates(members, threshold, miss, spanning=False).join(tried, ["a", "b"], "left_anti")
-        rest = scratch.store(rest)
-        more = scratch.store(_confirm(rest, _texts(narrow, classes, rest), percent, words))
+        visits = scratch.store(_compare(members, threshold, miss, spanning=False))
+        more = scratch.store(_visit(visits, groups, narrow, percent, words))
         if not more.isEmpty():
             components = connected_components(links.unionByName(more), scratch)
 
@@ -304,8 +375,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, miss: fl
         return materialize(result.select("doc_id", "n_shingles", "component_id", kept), name="near_duplicates")
 
 
-def _texts(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each class in ``pairs``, as ``node, text``."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _texts(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each class in ``nodes``, as ``node, text``."""
     wanted = classes.select("node", "locator").join(nodes, "node", "left_semi")
     return docs.select("locator", "text").join(wanted, "locator").select("node", "text")
