@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import mixing, token_files
+from tablewright.llm.decontamination import benchmark_matches
+from tablewright.llm.language_id import fit_language_network, identify_languages
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.plans.workspace import Scratch, materialize, run_dir
 
@@ -20,6 +22,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """One fifth of all documents, by a checksum of their id, from which no label is learned."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
@@ -47,3 +54,16 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document among all documents that share 75% of their five-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items of which a document holds a passage, whole or slightly edited."""
+    return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, told from its text; a held-out fifth teaches nothing."""
+    docs = _table(spark, folder, "documents")
+    network = fit_language_network(docs.where(~_held_out()))
+    found = identify_languages(docs, network)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")

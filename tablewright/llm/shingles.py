@@ -20,8 +20,10 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All bytes but ASCII letters and those of other characters.
+NO_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 
 _LOWERED = np.arange(256)
 _LOWERED[65:91] += 32
@@ -69,11 +71,13 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         first = last
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, in order; the text of each; its first byte and the byte after its last, in the texts joined by one space."""
+def word_hashes(texts: list[bytes], between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, in order; the text of each; its first byte and the byte after its last, in the texts joined by one space.
+
+    ``between`` marks the bytes that part words."""
     data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
     ends_of_texts = np.cumsum([len(t) + 1 for t in texts])
-    space = _SPACE[data]
+    space = between[data]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[0::2], edge[1::2]
     up, down = _POWERS.upto(len(data) + 1)
@@ -83,6 +87,17 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return hashes, np.searchsorted(ends_of_texts, starts, side="right"), starts, ends
 
 
+def gram_hashes(text: bytes, q: int) -> np.ndarray:
+    """Hash of the ``q`` bytes from each position, as far as there are that many."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    if len(data) < q:
+        return np.zeros(0, dtype=np.uint64)
+    up, down = _POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODE[data] * up[:-1], out=sums[1:])
+    return mix((sums[q:] - sums[:-q]) * down[: len(data) - q + 1])
+
+
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, ascending, one text after another, and each text's count.
 
