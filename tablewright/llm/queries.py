@@ -15,6 +15,7 @@ from tablewright.llm import mixing, token_files
 from tablewright.llm.decontamination import benchmark_matches
 from tablewright.llm.language_id import fit_language_network, identify_languages
 from tablewright.llm.near_duplicates import near_duplicates
+from tablewright.llm.near_vectors import near_duplicate_vectors
 from tablewright.plans.workspace import Scratch, materialize, run_dir
 
 
@@ -67,3 +68,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = fit_language_network(docs.where(~_held_out()))
     found = identify_languages(docs, network)
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each embedding among all that have a cosine of 0.95 or more, and its number of links."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
