@@ -16,6 +16,7 @@ from tablewright.llm.decontamination import benchmark_matches
 from tablewright.llm.language_id import fit_language_network, identify_languages
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.near_vectors import near_duplicate_vectors
+from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.plans.workspace import Scratch, materialize, run_dir
 
 
@@ -73,3 +74,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each embedding among all that have a cosine of 0.95 or more, and its number of links."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, told from its text; a held-out fifth teaches nothing."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)

@@ -71,10 +71,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         first = last
 
 
-def word_hashes(texts: list[bytes], between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], between: np.ndarray = SPACE, beginning: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, in order; the text of each; its first byte and the byte after its last, in the texts joined by one space.
 
-    ``between`` marks the bytes that part words."""
+    ``between`` marks the bytes that part words. With ``beginning``, only so many bytes of each word are hashed.
+    """
     data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
     ends_of_texts = np.cumsum([len(t) + 1 for t in texts])
     space = between[data]
@@ -83,7 +84,8 @@ def word_hashes(texts: list[bytes], between: np.ndarray = SPACE) -> tuple[np.nda
     up, down = _POWERS.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[:-1], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    upto = np.minimum(starts + beginning, ends) if beginning else ends
+    hashes = mix((sums[upto] - sums[starts]) * down[starts])
     return hashes, np.searchsorted(ends_of_texts, starts, side="right"), starts, ends
 
 
