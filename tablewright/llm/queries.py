@@ -16,6 +16,7 @@ from tablewright.llm.decontamination import benchmark_matches
 from tablewright.llm.language_id import fit_language_network, identify_languages
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.near_vectors import near_duplicate_vectors
+from tablewright.llm.secrets import KINDS, scan_secrets
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.plans.workspace import Scratch, materialize, run_dir
 
@@ -84,3 +85,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs, model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, their places, and those found by novelty too."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = scan_secrets(_table(spark, folder, "documents"))
+    known = F.filter("spans", lambda s: s.kind != "novel")
+    counts = [number(kind) for kind in KINDS]
+    return found.select("doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"), counts[3])
