@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.plans.workspace import materialize
+
 #: Hash slots per source; a source's taken words miss its target by less than a slot holds.
 SLOTS = 4096
 
@@ -32,13 +34,18 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def slot_of(doc_id: str, seed: int) -> Column:
+    """The hash slot of a document, by its id."""
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(SLOTS)).cast("int")
+
+
 def sized(docs: DataFrame, seed: int = 0) -> DataFrame:
     """One narrow row per document: ``doc_id, source, size, slot``."""
     return docs.select(
         "doc_id",
         F.col("source").cast("string").alias("source"),
         word_count("text").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLOTS)).cast("int").alias("slot"),
+        slot_of("doc_id", seed).alias("slot"),
     )
 
 
@@ -107,3 +114,15 @@ def mix(rows: DataFrame, plan: DataFrame) -> DataFrame:
         .withColumn("repeats", repeats.cast("int"))
         .drop("of", "whole", "last_slot")
     )
+
+
+def mixed_corpus(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
+    """The documents as often as the mix takes them, with all their columns.
+
+    The sources get ``weights`` in turn and share as many words as there are."""
+    sizes = sized(docs, seed)
+    slots = materialize(sizes.groupBy("source", "slot").agg(F.sum("size").alias("size")), name="mix_slots")
+    plan = materialize(plan_mix(slots, repeating_weights(slots, weights), max_repeats), name="mix_plan")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("source").cast("string").alias("source"), slot_of("doc_id", seed).alias("slot"))
+    taken = mix(rows, plan).where("repeats > 0")
+    return taken.withColumn("turn", F.explode(F.sequence(F.lit(1), "repeats"))).select("doc.*")

@@ -312,7 +312,22 @@ def _visit(visits: DataFrame, groups: DataFrame, docs: DataFrame, percent: int,
     )
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, miss: float = 1e-5) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """One document of each group of ``near_duplicates``, with all columns.
+
+    Of repeated rows one stays. Texts without a word are in no group and all stay."""
+    kept = near_duplicates(docs, words, percent, with_locator=True).where("kept").groupBy("locator")
+    kept = materialize(kept.agg(F.count("*").alias("rows"), F.max("n_shingles").alias("n_shingles")), name="kept_documents")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("locator"))
+    repeated = (F.col("rows") > 1) & (F.col("n_shingles") > 0)
+    once = rows.join(kept.where(~repeated), "locator", "left_semi").select("doc.*")
+    several = rows.join(kept.where(repeated), "locator", "left_semi").groupBy("locator").agg(F.first("doc").alias("doc"))
+    return once.unionByName(several.select("doc.*"))
+
+
+def near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 75, miss: float = 1e-5, with_locator: bool = False
+) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
     Reads ``doc_id`` and ``text``. Returns for every row ``doc_id, n_shingles,
@@ -324,6 +339,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, miss: fl
     Rows without an id take part, but their id is never a component's; a group
     of such rows alone has a null component and keeps all. Repeated rows are
     copies of each other with one id, and are kept or dropped together.
+    ``with_locator`` adds a hash of each row's id and text.
     """
     threshold = percent / 100
     with Scratch(docs.sparkSession, "near_duplicates") as scratch:
@@ -367,12 +383,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, miss: fl
         groups = groups.withColumn("component", F.coalesce("component", "node"))
         smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
         found = scratch.store(groups.join(smallest, "component").select("set_hash", "component_id"))
-        result = prints.select("doc_id", "n_shingles", "set_hash").join(found, "set_hash", "left")
+        result = prints.select("doc_id", "n_shingles", "set_hash", *["locator"] * with_locator).join(found, "set_hash", "left")
         result = result.withColumn(
             "component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         )
         kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-        return materialize(result.select("doc_id", "n_shingles", "component_id", kept), name="near_duplicates")
+        return materialize(result.select("doc_id", "n_shingles", "component_id", kept, *["locator"] * with_locator), name="near_duplicates")
 
 
 def _texts(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tablewright.llm import mixing, token_files
 from tablewright.llm.decontamination import benchmark_matches
 from tablewright.llm.language_id import fit_language_network, identify_languages
+from tablewright.llm.licenses import scan_licenses
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.near_vectors import near_duplicate_vectors
+from tablewright.llm.quality import fit_form_classifier, score_quality
 from tablewright.llm.secrets import KINDS, scan_secrets
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.plans.workspace import Scratch, materialize, run_dir
@@ -100,3 +102,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("spans", lambda s: s.kind != "novel")
     counts = [number(kind) for kind in KINDS]
     return found.select("doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"), counts[3])
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, by its form and the record of its source.
+
+    A source stands for a host, and its documents in one language for a path."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    classifier = fit_form_classifier(docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_quality(docs, classifier, host="source", path="lang")
+    return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices that each document holds."""
+    return scan_licenses(_table(spark, folder, "documents"))
