@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 1 << 21
 
 #: Words whose ids a worker remembers, and the longest such word.
-_KNOWN_WORDS, _KNOWN_LENGTH = 400_000, 40
+_KNOWN_WORDS, _KNOWN_LENGTH = 1_000_000, 40
 
 BLOCK_SCHEMA = """part int, block int, n_tokens long, n_docs int, id_bytes int,
     doc_ids array<long>, low_bits int, lows binary, highs binary, ids binary"""
@@ -93,44 +93,68 @@ class EliasFano:
 
 
 class _WordEncoder:
-    """Encodes texts word by word, remembering frequent words.
+    """Encodes texts word by word, remembering the words it has met.
 
-    Holds for tokenizers that never join characters across a space or line
-    feed and give no ids to either, which ``spaces_are_dropped`` tests.
+    Holds for tokenizers that drop case and white space and never join letters
+    to the punctuation after them, which ``words_stand_alone`` tests; others
+    encode each text at once.
     """
 
+    #: Stands between words that are encoded together; words that hold it are encoded alone.
+    _MARK = b"\x01"
+    _CLOSING = b".,;:!?%*&#$|"
+
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.by_word = spaces_are_dropped(self.tokenizer)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.type).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.mark = self._ids(self._MARK.decode())
+        self.by_word = words_stand_alone(self.tokenizer) and len(self.mark) == 1
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type)
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            stem = word.rstrip(self._CLOSING)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                parts[word] = stem, word[len(stem) :]
+        new = list((words - parts.keys()).union(*parts.values()).difference(self.known))
+        plain = [w for w in new if self._MARK not in w]
+        ids = self._ids((b" " + self._MARK + b" ").join(plain).decode())
+        marks = np.flatnonzero(ids == self.mark[0]) * self.type.itemsize
+        starts, ends = [0, *(marks + self.type.itemsize).tolist()], [*marks.tolist(), ids.nbytes]
+        packed = ids.tobytes()
+        self.known.update(zip(plain, [packed[a:b] for a, b in zip(starts, ends)]))
+        for word in new:
+            if self._MARK in word:
+                self.known[word] = self._ids(word.decode()).tobytes()
+        for word, (stem, closing) in parts.items():
+            self.known[word] = self.known[stem] + self.known[closing]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text."""
         if not self.by_word:
-            return [self._pack(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            return [self._ids(t.decode()).tobytes() for t in texts]
         if len(self.known) > _KNOWN_WORDS:
-            self.known = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: self._pack(e.ids) for w, e in zip(new, encoded)}
-        long = {w: fresh[w] for w in new if len(w) > _KNOWN_LENGTH}
-        self.known.update(fresh)
+            self.known = {b"": b""}
+        split = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts]
+        new = set().union(*split).difference(self.known)
+        self._learn(new)
         packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for w in long:
-            del self.known[w]
+        for word in new:
+            if len(word) > _KNOWN_LENGTH:
+                del self.known[word]
         return packed
 
 
-def spaces_are_dropped(tokenizer) -> bool:
-    """Whether words can be encoded one by one."""
-    probe = "It's a test,\nisn't  it? 12 ab\n\nc d."
-    parts = [i for w in probe.replace("\n", " ").split(" ") if w for i in tokenizer.encode(w, add_special_tokens=False).ids]
-    return parts == tokenizer.encode(probe, add_special_tokens=False).ids
+def words_stand_alone(tokenizer) -> bool:
+    """Whether lower-cased words, and the punctuation that closes them, can be encoded one by one."""
+    words = "It 's a TEST , \n isn't it ? 12 ab %%% c d . Don't"
+    text = words.replace(" ,", ",").replace(" ?", "?").replace(" %", "%").replace(" .", ".").replace(" '", "'")
+    whole, *parts = [tokenizer.encode(t, add_special_tokens=False).ids for t in (text, *words.lower().split())]
+    return whole == [i for part in parts for i in part]
 
 
 @lru_cache(maxsize=2)
@@ -163,7 +187,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int, schema: p
     for batch in batches:
         for at in range(0, len(batch), 256):
             piece = batch.slice(at, 256)
-            texts = [t or "" for t in piece["text"].to_pylist()]
+            texts = piece["text"].cast(pa.binary()).fill_null(b"").to_pylist()
             for doc_id, packed in zip(piece["doc_id"].to_pylist(), encoder.encode(texts)):
                 doc_ids.append(doc_id)
                 held.append(packed + end)
