@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.sampling import sample_rows
 from tablewright.llm.shingles import NO_LETTER, text_slices
 
 WINDOW = 64
@@ -158,16 +159,11 @@ def fit_language_network(labelled: DataFrame, sample: int = 4000, piece: int = 6
     network has no language and every text is ``und``.
     """
     start = F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.greatest(F.length("text") - piece, F.lit(1))) + 1
-    rows = (
-        labelled.where("lang is not null and length(text) > 0")
-        .select("lang", F.substr("text", start.cast("int"), F.lit(piece)).alias("piece"), F.xxhash64(F.lit(seed), "text").alias("turn"))
-        .orderBy("turn", "lang")
-        .limit(sample)
-        .collect()
-    )
+    pieces = labelled.where("lang is not null and length(text) > 0").select("lang", F.substr("text", start.cast("int"), F.lit(piece)).alias("text"))
+    rows = sample_rows(pieces, sample, seed)
     if not rows:
         return Network([], {})
-    return train([r.piece for r in rows], [r.lang for r in rows], seed=seed)
+    return train([r.text for r in rows], [r.lang for r in rows], seed=seed)
 
 
 def has_letter(text: bytes) -> bool:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.sampling import sample_rows
 from tablewright.llm.shingles import text_slices, word_hashes
 from tablewright.plans.workspace import Scratch, materialize
 
@@ -74,7 +75,7 @@ def _forward(x: np.ndarray, hidden: np.ndarray, out: np.ndarray) -> tuple[np.nda
 def train(texts: list[str], good: list[int], units: int = 12, steps: int = 1500, seed: int = 1) -> FormClassifier:
     """Fit the classifier by gradient descent with Adam; without both labels it is undecided."""
     label = np.array(good, dtype=np.float64)
-    form = text_form([t.encode() for t in texts]) if texts else np.zeros((1, text_form([b""]).shape[1]))
+    form = np.concatenate([text_form([t.encode()]) for t in texts or [""]])
     centre, scale = form.mean(axis=0), form.std(axis=0) + 1e-3
     rng = np.random.default_rng(seed)
     weights = [rng.normal(0, 0.5, (form.shape[1] + 1, units)), np.zeros(units + 1)]
@@ -96,12 +97,12 @@ def train(texts: list[str], good: list[int], units: int = 12, steps: int = 1500,
     return FormClassifier(centre, scale, *weights)
 
 
-def fit_form_classifier(labelled: DataFrame, sample: int = 3000, seed: int = 1) -> FormClassifier:
+def fit_form_classifier(labelled: DataFrame, sample: int = 2000, seed: int = 1) -> FormClassifier:
     """Train on ``text`` and ``quality`` (0 or 1) of at most ``sample`` rows of each label, chosen by hash.
 
     Rows with a null in either column teach nothing."""
-    usable = labelled.where("quality in (0, 1) and text is not null").select("quality", "text", F.xxhash64(F.lit(seed), "text").alias("turn"))
-    rows = [r for label in (0, 1) for r in usable.where(F.col("quality") == label).orderBy("turn").limit(sample).collect()]
+    usable = labelled.where("quality in (0, 1) and text is not null").select("quality", "text")
+    rows = [r for label in (0, 1) for r in sample_rows(usable.where(F.col("quality") == label), sample, seed)]
     return train([r.text for r in rows], [r.quality for r in rows])
 
 

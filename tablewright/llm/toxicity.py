@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.sampling import sample_rows
 from tablewright.llm.shingles import NO_LETTER, mix, text_slices, word_hashes
 
 #: Bytes of word beginnings that are features, beside whole words (0).
@@ -32,6 +33,8 @@ IDENTITY_TERMS = (
     "musulmanes inmigrantes frauen männer schwarze juden muslime ausländer femmes hommes noirs juifs musulmans immigrés"
 ).split()
 NEUTRAL_TERM = "people"
+#: Texts whose features are looked up together.
+_AT_ONCE = 128
 SCORE_SCHEMA = "doc_id long, score double"
 
 
@@ -54,7 +57,10 @@ class ToxicityModel:
     bias: float
 
     def present(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text with each of the model's features that it has, once."""
+        """Each text with each of the model's features that it has, once; some texts at a time, to bound memory."""
+        if len(texts) > _AT_ONCE:
+            parts = [(at, self.present(texts[at : at + _AT_ONCE])) for at in range(0, len(texts), _AT_ONCE)]
+            return np.concatenate([owner + at for at, (owner, _) in parts]), np.concatenate([feature for _, (_, feature) in parts])
         values, owner = features(texts)
         place = np.minimum(np.searchsorted(self.hashes, values), len(self.hashes) - 1)
         known = self.hashes[place] == values
@@ -94,11 +100,10 @@ def train(
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
     plain = [t.encode() for t in texts]
     pairs = []
-    for at in range(0, len(plain), 256):
-        values, owner = features(plain[at : at + 256])
-        pairs.append(np.unique(np.stack([values, (owner + at).astype(np.uint64)]), axis=1))
-    values, owner = np.concatenate(pairs, axis=1)
-    owner = owner.astype(np.int64)
+    for i, text in enumerate(plain):
+        values = np.unique(features([text])[0])
+        pairs.append((values, np.full(len(values), i, dtype=np.int32)))
+    values, owner = (np.concatenate(x) for x in zip(*pairs))
     names, place = np.unique(values, return_inverse=True)
     n, n_toxic = len(label), label.sum()
     seen, seen_toxic = np.bincount(place), np.bincount(place, label[owner])
@@ -131,12 +136,12 @@ def train(
     return ToxicityModel(model.hashes[told], w[told], float(bias))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 3000, seed: int = 1) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, sample: int = 2000, seed: int = 1) -> ToxicityModel:
     """Train on ``text`` and ``toxic`` (0 or 1) of at most ``sample`` rows of each label, chosen by hash.
 
     Rows with a null in either column teach nothing."""
-    usable = labelled.where("toxic in (0, 1) and text is not null").select("toxic", "text", F.xxhash64(F.lit(seed), "text").alias("turn"))
-    rows = [r for label in (0, 1) for r in usable.where(F.col("toxic") == label).orderBy("turn").limit(sample).collect()]
+    usable = labelled.where("toxic in (0, 1) and text is not null").select("toxic", "text")
+    rows = [r for label in (0, 1) for r in sample_rows(usable.where(F.col("toxic") == label), sample, seed)]
     return train([r.text for r in rows], [r.toxic for r in rows])
 
 
