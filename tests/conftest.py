@@ -46,9 +46,3 @@ def many_parts(spark):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-def rows(df, order=None):
-    """Rows of ``df`` as sorted tuples, NULL-safe."""
-    out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=lambda t: tuple((v is None, str(v)) for v in t))

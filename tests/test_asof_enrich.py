@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import rows
+from table_rows import rows
 
 from tablewright.plans.enrichment import enrich_asof
 

@@ -1,6 +1,6 @@
 """Keyed merge, duplicate audits and global numbering."""
 
-from conftest import rows
+from table_rows import rows
 from pyspark.sql import functions as F
 
 from tablewright.operators import relational as R

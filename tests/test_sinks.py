@@ -2,7 +2,7 @@
 
 import uuid
 
-from conftest import rows
+from table_rows import rows
 from pyspark.sql import functions as F
 
 from tablewright.operators.relational import merge_by_key

@@ -3,7 +3,7 @@ change what it stores."""
 
 import datetime as dt
 
-from conftest import rows
+from table_rows import rows
 
 from tablewright.operators.webtables import extract_tables
 from tablewright.streaming.batches import file_stream

@@ -3,7 +3,7 @@
 import glob
 import os
 
-from conftest import rows
+from table_rows import rows
 
 from tablewright.operators.relational import merge_by_key
 from tablewright.sinks.warehouse import ensure_table, upsert_table
