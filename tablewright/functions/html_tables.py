@@ -10,8 +10,10 @@ library's tolerant ``html.parser`` tokenizer and adds the table model on top:
 * text inside comments, ``<script>`` and ``<style>`` is never seen;
 * elements with an inline ``display:none`` hide themselves and their subtree;
 * the header is the ``<thead>`` rows, else the leading rows made only of ``<th>``;
-* ``colspan``/``rowspan`` repeat a cell's text in every position they cover,
+* ``colspan``/``rowspan`` repeat a cell's text in every position they cover, a
+  ``rowspan`` up to the last row of its ``<thead>``, ``<tbody>`` or ``<tfoot>``,
   and short rows are padded with ``None`` to the widest row of the table;
+* a text node is all text up to the next tag or comment;
 * cell text is all visible text inside the cell with ``<br>`` as a space and each
   run of white space collapsed to one space, trimmed.
 """
@@ -20,6 +22,8 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import itemgetter
 
 # Characters treated as white space when cleaning text: ASCII space and controls
 # tab to carriage return, next line, no-break space and the Unicode space
@@ -34,8 +38,23 @@ _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-# Upper bound for colspan and rowspan, so that one malformed cell cannot blow up a task.
-MAX_SPAN = 1000
+# A table with more cells than this is an error, so that one malformed colspan
+# fails with a message instead of taking a task's memory. No cell is ever cut.
+MAX_CELLS = 20_000_000
+
+
+class TableTooLarge(ValueError):
+    """A table's spans ask for more cells than can be built."""
+
+_SECTIONS = {"thead": "head", "tbody": "body", "tfoot": "foot"}
+
+# What a start tag inside a table closes when its end tag was left out.
+_CLOSED_BY = {
+    **{section: ("tr", "td", "th", *_SECTIONS) for section in _SECTIONS},
+    "tr": ("tr", "td", "th"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+}
 
 
 def clean_text(text: str) -> str:
@@ -49,7 +68,7 @@ def _span(value: str | None) -> int:
     digits = re.match(r"\s*(\d+)", value)
     if not digits:
         return 1
-    return max(1, min(int(digits.group(1)), MAX_SPAN))
+    return max(1, int(digits.group(1)))
 
 
 class _Cell:
@@ -64,14 +83,15 @@ class _Cell:
 
 
 class _Table:
-    __slots__ = ("idx", "depth", "section", "rows", "row", "row_depth", "cell", "texts")
+    __slots__ = ("idx", "depth", "section", "group", "rows", "row", "row_depth", "cell", "texts")
 
     def __init__(self, idx: int, depth: int):
         self.idx = idx
         self.depth = depth
         self.section = "body"
-        # (section, [cells]) in document order
-        self.rows: list[tuple[str, list[_Cell]]] = []
+        self.group = 0  # counts the row groups; no rowspan reaches into the next one
+        # (section, group, [cells]) in document order
+        self.rows: list[tuple[str, int, list[_Cell]]] = []
         self.row: list[_Cell] | None = None
         self.row_depth = 0
         self.cell: _Cell | None = None
@@ -82,6 +102,7 @@ def _expand(rows: list[list[_Cell]]) -> list[list[str | None]]:
     """Lay cells on a grid, repeating spanned text, and return the rows as text."""
     grid: list[dict[int, str]] = []
     pending: dict[int, tuple[str, int]] = {}  # column -> (text, rows still to fill)
+    n_cells = 0
     for cells in rows:
         line: dict[int, str] = {}
         for col, (text, left) in list(pending.items()):
@@ -94,12 +115,16 @@ def _expand(rows: list[list[_Cell]]) -> list[list[str | None]]:
         for cell in cells:
             while col in line:
                 col += 1
+            n_cells += cell.colspan
+            if n_cells > MAX_CELLS:
+                raise TableTooLarge(f"a table of more than {MAX_CELLS} cells")
             text = clean_text("".join(cell.parts))
             for k in range(cell.colspan):
                 line[col + k] = text
                 if cell.rowspan > 1:
                     pending[col + k] = (text, cell.rowspan - 1)
             col += cell.colspan
+        n_cells += len(pending)
         grid.append(line)
     # rows spanned past the last row of the section are dropped, as browsers do
     out = []
@@ -109,6 +134,11 @@ def _expand(rows: list[list[_Cell]]) -> list[list[str | None]]:
     return out
 
 
+def _expand_groups(rows: list[tuple[int, list[_Cell]]]) -> list[list[str | None]]:
+    """Lay out each row group on a grid of its own, one below the other."""
+    return [line for _, group in groupby(rows, key=itemgetter(0)) for line in _expand([cells for _, cells in group])]
+
+
 class _PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -120,6 +150,7 @@ class _PageParser(HTMLParser):
         self.in_title = False
         self.title_parts: list[str] = []
         self.title: str | None = None
+        self.data: list[str] = []  # text since the last tag or comment
 
     # -- element stack -------------------------------------------------
     def _push(self, tag: str, hides: bool) -> None:
@@ -155,25 +186,29 @@ class _PageParser(HTMLParser):
     # -- table model ----------------------------------------------------
     def _close_row(self, t: _Table) -> None:
         if t.row is not None:
-            t.rows.append((t.section, t.row))
+            t.rows.append((t.section, t.group, t.row))
         t.row = None
         t.cell = None
 
     def _finish_table(self) -> None:
         t = self.tables.pop()
         self._close_row(t)
-        head = [cells for sec, cells in t.rows if sec == "head"]
-        body = [cells for sec, cells in t.rows if sec == "body"]
-        foot = [cells for sec, cells in t.rows if sec == "foot"]
-        if not head:
+        section = {name: [(group, cells) for sec, group, cells in t.rows if sec == name] for name in ("head", "body", "foot")}
+        header_rows = _expand_groups(section["head"])
+        body_rows = _expand_groups(section["body"])
+        if not header_rows:
+            # the leading rows of header cells; what they span stays in the rows below
             n = 0
-            while n < len(body) and body[n] and all(c.is_header for c in body[n]):
+            for _, cells in section["body"]:
+                if not cells or not all(c.is_header for c in cells):
+                    break
                 n += 1
-            head, body = body[:n], body[n:]
-        header_rows = _expand(head)
-        body_rows = _expand(body) + _expand(foot)
+            header_rows, body_rows = body_rows[:n], body_rows[n:]
+        body_rows += _expand_groups(section["foot"])
         width = max((len(r) for r in body_rows), default=0)
         width = max([width] + [len(r) for r in header_rows])
+        if width * len(body_rows) > MAX_CELLS:
+            raise TableTooLarge(f"a table of {len(body_rows)} rows and {width} columns")
         body_rows = [r + [None] * (width - len(r)) for r in body_rows]
         self.done.append(
             {
@@ -195,6 +230,7 @@ class _PageParser(HTMLParser):
 
     # -- tokenizer callbacks ----------------------------------------------
     def handle_starttag(self, tag, attrs):
+        self._flush_text()
         attrs = dict(attrs)
         hides = bool(_HIDDEN.search(attrs.get("style") or ""))
         visible = self.hidden == 0 and not hides
@@ -223,59 +259,60 @@ class _PageParser(HTMLParser):
             else:
                 self._push(tag, hides)
             return
-        if t is not None and self.hidden == 0 and tag in ("thead", "tbody", "tfoot", "tr", "td", "th"):
-            if tag in ("thead", "tbody", "tfoot"):
-                self._close_open(t, ("tr", "td", "th", "thead", "tbody", "tfoot"))
-                if visible:
-                    t.section = {"thead": "head", "tbody": "body", "tfoot": "foot"}[tag]
-                self._push(tag, hides)
-                return
-            if tag == "tr":
-                self._close_open(t, ("tr", "td", "th"))
-                self._push(tag, hides)
-                if visible:
-                    t.row = []
-                    t.row_depth = len(self.stack) - 1
-                return
-            # td / th
-            self._close_open(t, ("td", "th"))
-            if t.row is None and visible:
+        table_depth = self._find("table") if tag in _CLOSED_BY else -1
+        if table_depth < 0:
+            self._push(tag, hides)
+            return
+        # close first: the open row or cell may be what hides this place
+        self._close_open(table_depth, _CLOSED_BY[tag])
+        if self.hidden or hides:
+            self._push(tag, hides)
+            return
+        t = self.tables[-1]
+        if tag in _SECTIONS:
+            t.section = _SECTIONS[tag]
+            t.group += 1
+            self._push(tag, hides)
+        elif tag == "tr":
+            self._push(tag, hides)
+            t.row = []
+            t.row_depth = len(self.stack) - 1
+        else:
+            if t.row is None:
                 t.row = []
                 t.row_depth = len(self.stack)
                 self._push("tr", False)
             self._push(tag, hides)
-            if visible and t.row is not None:
-                cell = _Cell(tag == "th", _span(attrs.get("colspan")), _span(attrs.get("rowspan")), len(self.stack) - 1)
-                t.row.append(cell)
-                t.cell = cell
-            return
-        self._push(tag, hides)
-
-    def _close_open(self, t: _Table, tags) -> None:
-        """Implicitly close open rows, cells or sections of table ``t``: the
-        outermost open one closes, and everything opened inside it with it."""
-        for i in range(t.depth + 1, len(self.stack)):
+            cell = _Cell(tag == "th", _span(attrs.get("colspan")), _span(attrs.get("rowspan")), len(self.stack) - 1)
+            t.row.append(cell)
+            t.cell = cell
+
+    def _close_open(self, table_depth: int, tags) -> None:
+        """Implicitly close open rows, cells or sections of the table at stack
+        position ``table_depth``: the outermost open one closes, and everything
+        opened inside it with it."""
+        for i in range(table_depth + 1, len(self.stack)):
             if self.stack[i][0] in tags:
                 self._pop_to(i)
                 return
 
     def handle_endtag(self, tag):
+        self._flush_text()
         if tag in _VOID:
             if tag == "br":
                 t = self._table_ctx()
                 if t is not None and t.cell is not None and self.hidden == 0:
                     t.cell.parts.append(" ")
             return
-        t = self._table_ctx()
-        floor = 0
-        if t is not None and tag != "table":
-            # end tags inside a table cannot close elements outside it
-            floor = t.depth + 1
+        # end tags inside a table, hidden or not, cannot close elements outside it
+        table_depth = self._find("table")
+        floor = 0 if tag == "table" else table_depth + 1
         i = self._find(tag, floor)
         if i >= 0:
             self._pop_to(i)
-        if tag in ("thead", "tbody", "tfoot") and t is not None and self.tables and self.tables[-1] is t:
-            t.section = "body"
+        if tag in _SECTIONS and self.tables and self.tables[-1].depth == table_depth:
+            self.tables[-1].section = "body"
+            self.tables[-1].group += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in _VOID:
@@ -284,7 +321,18 @@ class _PageParser(HTMLParser):
             self.handle_starttag(tag, attrs)
             self.handle_endtag(tag)
 
+    def handle_comment(self, data):
+        self._flush_text()
+
     def handle_data(self, data):
+        self.data.append(data)
+
+    def _flush_text(self) -> None:
+        """Take in the text node that ends here; the tokenizer may have cut it into parts."""
+        if not self.data:
+            return
+        data = "".join(self.data)
+        self.data = []
         if self.stack and self.stack[-1][0] in ("script", "style"):
             return
         if self.in_title:
@@ -301,6 +349,7 @@ class _PageParser(HTMLParser):
 
     def finish(self):
         self.close()
+        self._flush_text()
         self._pop_to(0)
         while self.tables:
             self._finish_table()

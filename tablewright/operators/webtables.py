@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import html_tables
-from tablewright.functions.html_tables import parse_page
+from tablewright.functions.html_tables import TableTooLarge, parse_page
 
 # The parser travels with the task, so Python workers need not have this
 # package installed.
@@ -49,6 +49,9 @@ _ARROW_TABLE = pa.struct(
 # never builds one huge output batch in the Python worker.
 _SLICE = 64
 
+# Session setting: deal pages over this many tasks before parsing them.
+PARTITIONS_SETTING = "tablewright.pages.partitions"
+
 
 def _parser(carry: Sequence[str], html_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,8 +59,12 @@ def _parser(carry: Sequence[str], html_col: str):
             for start in range(0, batch.num_rows, _SLICE):
                 part = batch.slice(start, _SLICE)
                 titles, tables = [], []
-                for html in part.column(html_col).to_pylist():
-                    title, found = parse_page(html)
+                for row, html in enumerate(part.column(html_col).to_pylist()):
+                    try:
+                        title, found = parse_page(html)
+                    except TableTooLarge as e:
+                        page = {c: part.column(c)[row].as_py() for c in carry}
+                        raise ValueError(f"page {page}: {e}") from e
                     titles.append(title)
                     tables.append(found)
                 cols = [part.column(c) for c in carry]
@@ -68,18 +75,6 @@ def _parser(carry: Sequence[str], html_col: str):
     return run
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """``pages`` over at least as many partitions as the cluster has cores.
-
-    Parsing is CPU-bound Python work, and a scan of few large row groups gives
-    few tasks.  A big corpus already scans into far more splits than cores and
-    is left as it is, so the round-robin shuffle only ever moves a small input."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Parse every page once: all other columns pass through, ``html`` becomes
     ``title STRING`` (last title element, entities decoded; NULL if none) and
@@ -87,8 +82,14 @@ def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     Select only the columns needed downstream before calling this: the scan
     below a Python stage cannot prune columns the stage receives.
+
+    Pages are parsed where the scan reads them. The session setting
+    ``tablewright.pages.partitions`` deals them over that many tasks first, which
+    helps when a few large files hold them all.
     """
-    pages = _spread(pages)
+    partitions = pages.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    if partitions:
+        pages = pages.repartition(int(partitions))
     carry = [f.name for f in pages.schema.fields if f.name != html_col]
     schema = T.StructType(
         [f for f in pages.schema.fields if f.name != html_col]

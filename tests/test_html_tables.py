@@ -1,6 +1,8 @@
 """The single-page table parser: tolerant HTML, spans, hidden parts, titles."""
 
-from tablewright.functions.html_tables import clean_text, parse_page
+import pytest
+
+from tablewright.functions.html_tables import TableTooLarge, clean_text, parse_page
 
 
 def test_title_is_last_title_with_entities_decoded():
@@ -62,3 +64,44 @@ def test_br_is_space_and_whitespace_collapses():
     _, (t,) = parse_page("<table><tr><td>Goal<br>Diff</td><td>\t a \n\n b </td></tr></table>")
     assert t["rows"] == [["Goal Diff", "a b"]]
     assert clean_text(" x　 y\n") == "x y"
+
+
+def _rows(html):
+    _, (t,) = parse_page(html)
+    return t["header"], t["rows"]
+
+
+def test_hidden_row_and_cell_without_end_tags_hide_only_themselves():
+    html = """<table><tr><td>a<tr style="display:none"><td>hidden<td>too
+      <tr><td>b<td style="display:none">x<td>c<tr><td>d</table>"""
+    assert _rows(html) == ([], [["a", None], ["b", "c"], ["d", None]])
+
+
+def test_rows_of_a_hidden_inner_table_leave_the_outer_row_open():
+    html = """<table><tr><td>a<table style="display:none"><tr><td>x<tr><td>y</table><td>b</table>"""
+    assert _rows(html) == ([], [["a", "b"]])
+
+
+def test_long_rowspan_reaches_the_last_row():
+    html = "<table><tr><td rowspan=1500>s<td>0" + "".join(f"<tr><td>{i}" for i in range(1, 1500)) + "</table>"
+    assert _rows(html) == ([], [["s", str(i)] for i in range(1500)])
+
+
+def test_rowspan_ends_with_its_row_group():
+    html = "<table><tbody><tr><td rowspan=9>s<td>1<tr><td>2<tbody><tr><td>u<td>3</table>"
+    assert _rows(html) == ([], [["s", "1"], ["s", "2"], ["u", "3"]])
+
+
+def test_header_cell_spans_into_the_first_body_row():
+    assert _rows("<table><tr><th rowspan=2>T<th>P<tr><td>1<tr><td>u<td>2</table>") == (["T", "P"], [["T", "1"], ["u", "2"]])
+
+
+def test_a_text_node_ends_only_at_a_tag_or_comment():
+    _, (t,) = parse_page("<table><tr><td>a < b &amp; c<!-- note -->d<b>e</b></table>")
+    assert t["texts"] == ["a < b & c", "d", "e"]
+    assert t["rows"] == [["a < b & cde"]]
+
+
+def test_a_table_too_large_to_build_is_an_error():
+    with pytest.raises(TableTooLarge):
+        parse_page("<table><tr><td colspan=99999999999>s</table>")

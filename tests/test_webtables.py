@@ -1,5 +1,6 @@
 """Selecting and exploding tables of the parsed relation."""
 
+import pytest
 from pyspark.sql import types as T
 
 from tablewright.operators import webtables as WT
@@ -41,3 +42,9 @@ def test_header_signatures_count_tables_pages_and_urls(spark):
         (("Team", "Pts"), 2): (1, 1, 1),
         ((), 0): (1, 1, 1),
     }
+
+
+def test_a_page_that_cannot_be_built_is_named(spark):
+    pages = spark.createDataFrame([(77, "<table><tr><td colspan=99999999999>s</table>")], "snapshot_id long, html string")
+    with pytest.raises(Exception, match="'snapshot_id': 77"):
+        WT.parse_pages(pages).collect()
