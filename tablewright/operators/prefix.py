@@ -29,8 +29,9 @@ def micros(col: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c.cast("timestamp_ntz"))
 
 
-def _sorted_parts(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
-    """``df`` sorted by ``key, *order`` and stored, with its partition as ``__part``."""
+def sorted_parts(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """``df`` sorted by ``key, *order`` and stored, with its partition as ``__part``,
+    for any number of :func:`sum_so_far` and :func:`max_before` columns."""
     ordered = df.orderBy(key, *order).withColumn("__part", F.spark_partition_id())
     return materialize(ordered, name=name)
 
@@ -45,7 +46,7 @@ def running_max_before(
     the rows with a smaller ``(order, tiebreak)``.
     """
     sort = ["__t"] + ([tiebreak] if tiebreak else [])
-    d = _sorted_parts(df.withColumn("__t", micros(order)), key, sort, "running_max")
+    d = sorted_parts(df.withColumn("__t", micros(order)), key, sort, "running_max")
     per = d.groupBy("__part", key).agg(F.max(value).alias("__pmax"))
     earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     per = per.select("__part", key, F.max("__pmax").over(earlier).alias("__prior"))
@@ -65,7 +66,21 @@ def running_sum(df: DataFrame, key: str, order: str, value: str, out: str) -> Da
     """Add ``out``: inclusive running sum of ``value`` per ``key`` in ``order``.
 
     ``order`` must not repeat within a key."""
-    d = _sorted_parts(df, key, [order], "running_sum")
+    return sum_so_far(sorted_parts(df, key, [order], "running_sum"), key, order, value, out).drop("__part")
+
+
+def max_before(d: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out`` to sorted parts: max of ``value`` over the earlier rows of the key."""
+    per = d.groupBy("__part", key).agg(F.max(value).alias("__pmax"))
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.select("__part", key, F.max("__pmax").over(earlier).alias("__prior"))
+    within = Window.partitionBy("__part", key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("__inner", F.max(value).over(within))
+    return d.join(per, ["__part", key], "left").withColumn(out, F.greatest("__prior", "__inner")).drop("__prior", "__inner")
+
+
+def sum_so_far(d: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out`` to sorted parts: sum of ``value`` over the key's rows up to this one."""
     per = d.groupBy("__part", key).agg(F.sum(value).alias("__psum"))
     earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     per = per.select("__part", key, F.coalesce(F.sum("__psum").over(earlier), F.lit(0)).alias("__prior"))
@@ -74,5 +89,5 @@ def running_sum(df: DataFrame, key: str, order: str, value: str, out: str) -> Da
     return (
         d.join(per, ["__part", key], "left")
         .withColumn(out, (F.col("__prior") + F.col("__inner")).cast("bigint"))
-        .drop("__part", "__prior", "__inner")
+        .drop("__prior", "__inner")
     )

@@ -180,7 +180,7 @@ def enriched_batch(records: DataFrame, tokens: Sequence[str] = DEFAULT_NULL_TOKE
     e = of_kind(records, ENRICHED_FILE)
     by_ours = {v: k for k, v in names.items()}
     cols = []
-    ok = F.col("n_fields") == F.size("header")
+    ok = F.lit(True)
     for c in W.ENRICHED_COLUMNS:
         raw = null_if_token(field(by_ours[c]), tokens)
         if c in W.STANDINGS_INT_COLUMNS or c == "edition":
