@@ -25,9 +25,12 @@ from tablewright.plans import worldcup as W
 from tablewright.plans.pipeline import (
     enriched_stage_view,
     load_batch,
+    load_run,
     run_etl_job,
+    run_rows,
     standings_stage_view,
 )
+from tablewright.plans.reconciliation import load_reconciliation as _load_reconciliation
 from tablewright.plans.workspace import materialize, run_dir
 from tablewright.sinks import delimited, jdbc, warehouse
 from tablewright.sources import pages as P
@@ -58,8 +61,8 @@ def _events(spark, folder):
     return table(spark, folder, "task_events")
 
 
-def _records(spark, folder):
-    return _read_stage_files(table(spark, folder, "stage_lines"))
+def _records(spark, folder, *kinds):
+    return _read_stage_files(table(spark, folder, "stage_lines"), kinds)
 
 
 def _target(spark, folder):
@@ -254,6 +257,15 @@ def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the daily run into a copy of the warehouse table, then count per edition
+    which of its rows the stored table holds, lacks or holds with other values."""
+    path = f"{run_dir(spark, 'load_reconciliation')}/target"
+    warehouse.append_table(spark, _target(spark, folder), path, ("edition",))
+    rows = run_rows(spark, _snapshots(spark, folder))
+    return _load_reconciliation(rows, load_run(spark, rows, path))
+
+
 # -- warehouse table ------------------------------------------------------------
 
 def sort_by_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,11 +302,12 @@ def ensure_target(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.ensure_table(spark, path, W.TARGET_DDL, ("edition",)).select(*W.TARGET_COLUMNS)
 
 
-def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
+def write_clustered(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+    """Store the warehouse table by team; choose ``buckets`` so that a file fits in a task's memory."""
     out = run_dir(spark, "write_clustered")
     name = "clustered_" + out.rsplit("/", 1)[-1]
     return warehouse.write_clustered(
-        _target(spark, folder), name, out, "team", ("team", "rank_position", "edition"), buckets=8
+        _target(spark, folder), name, out, "team", ("team", "rank_position", "edition"), buckets=buckets
     ).select(*W.TARGET_COLUMNS)
 
 
@@ -309,11 +322,11 @@ def truncated_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return S.stage_standings(_records(spark, folder))
+    return S.stage_standings(_records(spark, folder, S.STANDINGS_FILE))
 
 
 def stage_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return S.stage_ranking(_records(spark, folder))
+    return S.stage_ranking(_records(spark, folder, S.RANKING_FILE))
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,12 +342,12 @@ def clean_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return S.stage_rejects(_records(spark, folder))
+    return S.stage_rejects(_records(spark, folder, S.STANDINGS_FILE, S.ENRICHED_FILE))
 
 
 def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the staged standings rows as a delimited folder and read them back."""
-    rows = S.stage_standings(_records(spark, folder)).drop("file_path", "record_no")
+    rows = S.stage_standings(_records(spark, folder, S.STANDINGS_FILE)).drop("file_path", "record_no")
     path = f"{run_dir(spark, 'stage_roundtrip')}/standings"
     delimited.write_delimited(rows, path)
     return delimited.read_delimited(spark, path, rows.schema)
@@ -342,13 +355,13 @@ def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_stages(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["team", *W.STANDINGS_INT_COLUMNS, "goal_diff", "edition"]
-    staged = S.stage_standings(_records(spark, folder)).select(F.lit("stage").alias("source"), *cols)
+    staged = S.stage_standings(_records(spark, folder, S.STANDINGS_FILE)).select(F.lit("stage").alias("source"), *cols)
     pages = X.extract_standings(_extracts(spark, folder)).select(F.lit("pages").alias("source"), *cols)
     return R.union_all(staged, pages)
 
 
 def _batch(spark, folder):
-    accepted, _ = load_batch(_records(spark, folder))
+    accepted, _ = load_batch(_records(spark, folder, S.ENRICHED_FILE))
     return accepted
 
 
@@ -361,7 +374,7 @@ def load_standings(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "load_standings")
     path = f"{out}/target"
     warehouse.append_table(spark, _target(spark, folder), path, ("edition",))
-    accepted, rejected = load_batch(_records(spark, folder))
+    accepted, rejected = load_batch(_records(spark, folder, S.ENRICHED_FILE))
     rejected.write.parquet(f"{out}/rejects")
     return warehouse.upsert_table(spark, accepted, path, W.TARGET_DDL, W.TARGET_KEYS, ("edition",))
 
@@ -448,6 +461,11 @@ def notification_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return A.notification_outbox(_events(spark, folder))
 
 
+def outbox_delivery_state(spark: SparkSession, folder: str) -> DataFrame:
+    """For every notice the run log calls for, whether its mail was sent."""
+    return A.delivery_state(A.notification_outbox(_events(spark, folder)), table(spark, folder, "notice_deliveries"))
+
+
 def unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
     return A.unfinished_runs(_events(spark, folder), table(spark, folder, "dag_runs"))
 

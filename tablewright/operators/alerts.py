@@ -2,8 +2,8 @@
 
 The log holds one row per task state change: ``event_id, run_id, dag_id,
 task_id, try_number, state, logged_at, received_at, hostname, message``.  A
-redelivered event repeats its whole row, so every rule first keeps one row per
-``event_id``.  A task's final state in a run is the state of its event with the
+redelivered event repeats its whole row, so rules that count or list events keep one row per
+``event_id``; a final state is the same with and without the copies.  A task's final state in a run is the state of its event with the
 greatest ``logged_at``, then greatest ``event_id``; arrival order plays no part.
 
 Each rule is a grouped aggregate or a filter; the ``max_by`` aggregates combine
@@ -78,7 +78,7 @@ def task_attempts(events: DataFrame) -> DataFrame:
 
 def retry_alerts(events: DataFrame, tasks: Sequence[str] = EXTRACT_TASKS) -> DataFrame:
     """One alert per retry event of the given tasks, with the attempts so far."""
-    e = distinct_events(events).where((F.col("state") == "up_for_retry") & F.col("task_id").isin(*tasks))
+    e = distinct_events(events.where((F.col("state") == "up_for_retry") & F.col("task_id").isin(*tasks)))
     return e.select(
         "run_id",
         "task_id",
@@ -90,9 +90,9 @@ def retry_alerts(events: DataFrame, tasks: Sequence[str] = EXTRACT_TASKS) -> Dat
 
 
 def _load_final(events: DataFrame, task: str) -> DataFrame:
-    e = distinct_events(events).where(F.col("task_id") == task)
     return (
-        e.groupBy("run_id")
+        events.where(F.col("task_id") == task)
+        .groupBy("run_id")
         .agg(_last(F.struct("state", "try_number", "logged_at", "dag_id")).alias("last"))
         .select("run_id", "last.*")
     )
@@ -163,6 +163,28 @@ def outbox_from_finals(finals: DataFrame, task: str = LOAD_TASK) -> DataFrame:
     return failed.unionByName(outcomes)
 
 
+def delivery_state(outbox: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per notice of the outbox, whether a mail for it was sent.
+
+    A notice is known by its run, kind, task and attempt; missing values equal
+    each other.  The rows with ``sent`` false are the mails still to send."""
+    notice = ["run_id", "kind", "task_id", "attempt"]
+    sent = F.col("status") == "sent"
+    rows = outbox.select(*notice, "at", F.lit(True).alias("called_for")).unionByName(
+        deliveries.select(*notice, "sent_at", "status", F.lit(1).alias("tried")), allowMissingColumns=True
+    )
+    per = rows.groupBy(*notice).agg(
+        F.min("at").alias("at"),
+        F.max("called_for").alias("called_for"),
+        F.min(F.when(sent, F.col("sent_at"))).alias("first_sent_at"),
+        F.count("tried").alias("n_tries"),
+        F.count_if(sent).alias("n_sent"),
+    )
+    return per.where("called_for").select(
+        *notice, "at", (F.col("n_sent") > 0).alias("sent"), "first_sent_at", "n_tries", "n_sent"
+    )
+
+
 def unfinished_runs(events: DataFrame, runs: DataFrame, task: str = LOAD_TASK) -> DataFrame:
     """Runs without an outcome notice, with their last event and event count."""
     e = distinct_events(events)

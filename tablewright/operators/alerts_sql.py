@@ -62,6 +62,17 @@ SELECT run_id, 'load_failure', 'load', attempts, "at", subject, message FROM loa
 UNION ALL
 SELECT run_id, outcome, NULL, NULL, "at", subject, message FROM outcomes"""
 
+OUTBOX_DELIVERY_STATE_SQL = f"""SELECT o.run_id, o.kind, o.task_id, o.attempt, o."at",
+       count(*) FILTER (WHERE d.status = 'sent') > 0 AS sent,
+       min(d.sent_at) FILTER (WHERE d.status = 'sent') AS first_sent_at,
+       count(d.delivery_id) AS n_tries,
+       count(*) FILTER (WHERE d.status = 'sent') AS n_sent
+FROM (SELECT run_id, kind, task_id, attempt, min("at") AS "at" FROM ({NOTIFICATION_OUTBOX_SQL}) GROUP BY ALL) o
+LEFT JOIN notice_deliveries d
+  ON d.run_id IS NOT DISTINCT FROM o.run_id AND d.kind IS NOT DISTINCT FROM o.kind
+ AND d.task_id IS NOT DISTINCT FROM o.task_id AND d.attempt IS NOT DISTINCT FROM o.attempt
+GROUP BY ALL"""
+
 UNFINISHED_RUNS_SQL = _with(_EVENTS, _FINALS, _OUTCOMES) + """,
 last_event AS (
   SELECT run_id, task_id AS last_task, state AS last_state, n_events FROM (
@@ -103,6 +114,7 @@ ALERT_SQL = {
     "load_failure_alerts": LOAD_FAILURE_ALERTS_SQL,
     "run_outcomes": RUN_OUTCOMES_SQL,
     "notification_outbox": NOTIFICATION_OUTBOX_SQL,
+    "outbox_delivery_state": OUTBOX_DELIVERY_STATE_SQL,
     "unfinished_runs": UNFINISHED_RUNS_SQL,
     "duplicate_events": DUPLICATE_EVENTS_SQL,
     "late_events": LATE_EVENTS_SQL,

@@ -64,12 +64,23 @@ def run_etl_job(
     """Run the whole flow against the warehouse table at ``target_path`` and return it.
 
     Fails before writing anything when either extraction yields no rows."""
+    return load_run(spark, run_rows(spark, snapshots), target_path, events, out)
+
+
+def run_rows(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
+    """The enriched rows of one run, stored; an error when either extraction yields none."""
     ex = materialize(X.page_extracts(snapshots), spark, "page_extracts")
     if X.extract_standings(ex).isEmpty():
         raise ValueError("no standings rows were extracted")
     if X.extract_ranking(ex).isEmpty():
         raise ValueError("no ranking rows were extracted")
-    rows = materialize(E.enriched_rows(X.current_standings_rows(ex), X.ranking_latest(ex)), spark, "enriched")
+    return materialize(E.enriched_rows(X.current_standings_rows(ex), X.ranking_latest(ex)), spark, "enriched")
+
+
+def load_run(
+    spark: SparkSession, rows: DataFrame, target_path: str, events: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
+    """Write a run's audit, rejects and notices, upsert its rows and return the table."""
     if out:
         R.duplicate_audit(rows.select(*W.ENRICHED_COLUMNS)).write.parquet(f"{out}/audit")
         E.width_violations(rows).write.parquet(f"{out}/rejects")

@@ -41,6 +41,12 @@ def materialize(df: DataFrame, spark: SparkSession | None = None, name: str = "s
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Scratch:
     """Intermediate tables of one run, removed when the run ends.
 
@@ -65,5 +71,4 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *_: object) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own(self.spark, self.folder)

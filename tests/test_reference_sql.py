@@ -33,7 +33,7 @@ def _key(r):
 def odd(data_dir):
     folder = os.path.join(data_dir, "odd")
     con = duckdb.connect()
-    for name in ("task_events", "dag_runs", "page_snapshots", "group_target"):
+    for name in ("task_events", "dag_runs", "notice_deliveries", "page_snapshots", "group_target"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return folder, con
 
