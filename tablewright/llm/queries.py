@@ -18,6 +18,7 @@ from tablewright.llm.licenses import scan_licenses
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.near_vectors import near_duplicate_vectors
 from tablewright.llm.quality import fit_form_classifier, score_quality
+from tablewright.llm.sampling import labelled_sample
 from tablewright.llm.secrets import KINDS, scan_secrets
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.plans.workspace import Scratch, materialize, run_dir
@@ -82,8 +83,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, told from its text; a held-out fifth teaches nothing."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    with Scratch(spark, "labelled") as scratch:
+        labelled = labelled_sample(docs.where(~_held_out()), _table(spark, folder, "labels"), "toxic")
+        model = fit_toxicity(scratch.store(labelled))
     scored = score_toxicity(docs, model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
@@ -109,8 +111,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
     A source stands for a host, and its documents in one language for a path."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    classifier = fit_form_classifier(docs.where(~_held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    with Scratch(spark, "labelled") as scratch:
+        labelled = labelled_sample(docs.where(~_held_out()), _table(spark, folder, "labels"), "quality")
+        classifier = fit_form_classifier(scratch.store(labelled))
     scored = score_quality(docs, classifier, host="source", path="lang")
     return scored.withColumn("kept", F.col("score") >= 0.5)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.llm import mixing, toxicity
+from tablewright.llm.sampling import labelled_sample
 from tablewright.llm.decontamination import benchmark_matches, without_benchmark
 from tablewright.llm.language_id import UNKNOWN, Network, fit_language_network, identify_languages, train, with_language
 from tablewright.llm.licenses import scan_licenses
@@ -158,3 +159,13 @@ def test_token_files_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in read_token_files(spark, f"{scratch}/tokens").collect()) == want
     ends = np.cumsum(RNG.integers(1, 900, 1000))
     assert EliasFano(len(ends), *elias_fano(ends)).all().tolist() == ends.tolist()
+
+
+def test_labelled_sample_is_bounded_and_takes_only_labelled_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(60)] + [(1, "text 1"), (60, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)] + [(1, 1), (55, None), (60, 1), (99, 0)], "doc_id long, toxic int")
+    everything = sorted((r.toxic, r.text) for r in labelled_sample(docs, labels, "toxic").collect())
+    assert everything == sorted((i % 2, f"text {i}") for i in range(50))
+    few = labelled_sample(docs, labels, "toxic", size=5)
+    assert sorted(r.toxic for r in few.collect()) == [0] * 5 + [1] * 5
+    assert labelled_sample(docs.limit(0), labels, "toxic").count() == 0
