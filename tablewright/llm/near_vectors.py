@@ -1,23 +1,26 @@
 """Near-duplicate embeddings by NN-descent.
 
-Every vector keeps a list of its nearest neighbours found so far. The first
-lists come from blocks of vectors that fall on the same side of some random
-planes. Each round then compares the neighbours of every vector with each other,
-since a neighbour's neighbour is likely near as well, and keeps the best. Blocks
-of new random planes lead out of places where no neighbour knows better. Lists
-that hold nothing but links are saturated and get twice the room.
-
-Links join vectors into components. Rounds go on until one joins no further
-components and an audit, which compares a bounded set of vectors with all
-others, finds no more than ``1 - recall`` of their links missing. A last pass
-counts each vector's links within its component, block by block, so a dense
-group needs no list that holds all of it.
+Every vector keeps two lists of its nearest neighbours found so far, one within
+its component and one outside it. The first lists come from blocks of vectors
+that fall on the same side of some random planes. Each round then compares the
+neighbours of every vector with each other, since a neighbour's neighbour is
+likely near as well, and keeps the best. Blocks of new random planes lead out of
+places where no neighbour knows better.
+
+Links join vectors into components, and what a component holds leaves the outer
+lists of its members. So a dense group can't crowd out a link to another one.
+Rounds go on until one joins no further components and an audit passes: it looks
+up one vector of each of many components among all vectors, so a large group
+counts no more than a pair. Where the audit would need most of the vectors, or
+doesn't pass in time, all vectors are compared with all others instead. A last
+pass counts each vector's links within its component, block by block.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,8 @@ from tablewright.plans.workspace import Scratch, materialize
 BLOCK = 512
 #: Sets of random planes for the first lists.
 FIRST_SETS = 2
-#: Vectors whose links the audit looks up among all others.
-AUDITED = 512
+#: Vectors that are looked up among all others in one pass, and those they meet at a time.
+ASKED, MET = 16_384, 512
 FOUND_SCHEMA = "node long, other long, cosine double"
 
 
@@ -57,11 +60,11 @@ def _units(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return values, starts
 
 
-def _nearest_batches(batches: Iterator[pa.RecordBatch], keys: list[str], threshold: float) -> Iterator[pa.RecordBatch]:
-    """What each vector finds in its group that is better than the last of its list, as far as it has room."""
+def _nearest_batches(batches: Iterator[pa.RecordBatch], keys: list[str], threshold: float, neighbours: int) -> Iterator[pa.RecordBatch]:
+    """What each vector finds in its group that is better than the last of its lists, within its component and outside it."""
     for batch, edges in whole_groups(batches, keys):
         values, starts = _units(batch)
-        nodes, room, least = (batch[c].to_numpy() for c in ("node", "room", "least"))
+        nodes, component, inner, outer = (batch[c].to_numpy() for c in ("node", "component", "inner", "outer"))
         found = []
         for a, b in zip(edges, edges[1:] if edges[-1] == len(batch) else [*edges[1:], len(batch)]):
             if b - a < 2:
@@ -69,21 +72,23 @@ def _nearest_batches(batches: Iterator[pa.RecordBatch], keys: list[str], thresho
             unit = values[starts[a] : starts[b]].reshape(b - a, -1)
             cosine = unit @ unit.T
             np.fill_diagonal(cosine, -2)
-            k = min(int(room[a:b].max()), b - a - 1)
-            best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-            better = np.take_along_axis(cosine, best, axis=1) > least[a:b, None]
-            row, place = np.nonzero(better)
-            other = best[row, place]
+            k = min(neighbours, b - a - 1)
+            within = component[a:b, None] == component[a:b]
+            for least, left_out in ((inner, ~within), (outer, within)):
+                near = np.where(left_out, -2, cosine)
+                best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+                row, place = np.nonzero(np.take_along_axis(near, best, axis=1) > least[a:b, None])
+                found.append((nodes[a + row], nodes[a + best[row, place]], near[row, best[row, place]]))
             # One shared partner ties a dense group together, whatever the lists hold.
-            linked = cosine >= threshold
-            tied = np.flatnonzero(linked.any(axis=1))
-            row, other = np.concatenate([row, tied]), np.concatenate([other, linked[tied].argmax(axis=1)])
+            linked = near >= threshold
+            row = np.flatnonzero(linked.any(axis=1))
+            other = linked[row].argmax(axis=1)
             found.append((nodes[a + row], nodes[a + other], cosine[row, other]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["node", "other", "cosine"])
 
 
-def _search(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+def _search(rows: DataFrame, keys: list[str], threshold: float, neighbours: int) -> DataFrame:
     """Compare the rows that share ``keys``, in blocks of a bounded size."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where("size > 1")
     block = F.pmod(F.xxhash64("node", *keys), F.ceil(F.col("size") / BLOCK)).cast("int")
@@ -91,10 +96,10 @@ def _search(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     found = (
         rows.join(sizes, keys)
         .withColumn("block", block)
-        .select(*groups, "node", "room", "least", "embedding")
+        .select(*groups, "node", "component", "inner", "outer", "embedding")
         .repartition(*groups)
         .sortWithinPartitions(*groups)
-        .mapInArrow(lambda batches: _nearest_batches(batches, groups, threshold), FOUND_SCHEMA)
+        .mapInArrow(lambda batches: _nearest_batches(batches, groups, threshold, neighbours), FOUND_SCHEMA)
     )
     return found.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
 
@@ -118,28 +123,41 @@ def _sides(batches: Iterator[pa.RecordBatch], planes: int, seeds: list[int]) ->
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(list(sides), pa.list_(pa.int64()))], names=["node", "sides"])
 
 
-def _audit_batches(batches: Iterator[pa.RecordBatch], asked: list, threshold: float) -> Iterator[pa.RecordBatch]:
-    """How many links the audited vectors have, and how many of them lead out of their component."""
-    wanted: dict[int, list] = {}
-    for row in asked:
-        wanted.setdefault(len(row.embedding), []).append(row)
+def _between_batches(batches: Iterator[pa.RecordBatch], asked: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of components that a link joins between an asked vector, whose component is ``a``, and any other."""
     tables = {}
-    for n, rows in wanted.items():
-        batch = pa.RecordBatch.from_pydict({"embedding": pa.array([r.embedding for r in rows], pa.list_(pa.float64()))})
-        tables[n] = _units(batch)[0].reshape(-1, n), np.array([r.node for r in rows]), np.array([r.component for r in rows])
-    links = missed = 0
+    sizes = pc.list_value_length(asked["embedding"])
+    for n in pc.unique(sizes).to_pylist():
+        rows = asked.filter(pc.equal(sizes, n)).combine_chunks().to_batches()[0]
+        tables[n] = _units(rows)[0].reshape(-1, n).T, rows["component"].to_numpy()
     for batch in batches:
         if not len(batch):
             continue
         values, starts = _units(batch)
-        size, nodes, components = np.diff(starts), batch["node"].to_numpy(), batch["component"].to_numpy()
-        for n, (unit, names, own) in tables.items():
+        size, components = np.diff(starts), batch["component"].to_numpy()
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for n, (unit, own) in tables.items():
             rows = np.flatnonzero(size == n)
-            linked = values[starts[rows][:, None] + np.arange(n)] @ unit.T >= threshold
-            linked &= nodes[rows][:, None] != names
-            links += int(linked.sum())
-            missed += int((linked & (components[rows][:, None] != own)).sum())
-    yield pa.RecordBatch.from_pydict({"links": [links], "missed": [missed]})
+            for met in np.split(rows, range(MET, len(rows), MET)):
+                linked = values[starts[met][:, None] + np.arange(n)] @ unit >= threshold
+                linked &= components[met][:, None] != own
+                row, place = np.nonzero(linked)
+                found.append(np.unique(np.stack([own[place], components[met[row]]], axis=1), axis=0))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
+def _links_between(placed: DataFrame, asked: DataFrame, number: int, threshold: float, scratch: Scratch) -> DataFrame:
+    """``a, b``: components joined by a link of the ``number`` vectors in ``asked``, each looked up among all in ``placed``."""
+    rows = placed.select("component", "embedding")
+    passes = math.ceil(number / ASKED)
+    found = None
+    for i in range(passes):
+        part = asked.where(F.pmod(F.xxhash64("node"), F.lit(passes)) == i).select("component", "embedding").toArrow()
+        if len(part):
+            pairs = scratch.store(rows.mapInArrow(partial(_between_batches, asked=part, threshold=threshold), "a long, b long").distinct())
+            found = pairs if found is None else found.unionByName(pairs)
+    return placed.sparkSession.createDataFrame([], "a long, b long") if found is None else found.distinct()
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -188,41 +206,59 @@ def near_duplicate_vectors(
     not finite, link with nothing, nor do vectors of different lengths. Equal
     vectors link. Rows without an id take part; their id is never a component's.
     """
-    with Scratch(vectors.sparkSession, "near_vectors") as scratch:
+    spark = vectors.sparkSession
+    with Scratch(spark, "near_vectors") as scratch:
         rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
         copies = rows.where(usable("embedding")).groupBy("embedding")
         classes = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         classes = scratch.store(classes.withColumn("node", F.monotonically_increasing_id()))
         vector_of = classes.select("node", "embedding")
-        planes = max(0, math.ceil(math.log2(max(1, classes.count()) * 2 / BLOCK)))
-
-        fresh = {"room": F.lit(neighbours), "least": F.lit(-2.0)}
+        number = classes.count()
+        planes = max(0, math.ceil(math.log2(max(1, number) * 2 / BLOCK)))
 
         def same_side(state: DataFrame, seeds: list[int]) -> DataFrame:
             sides = vector_of.mapInArrow(lambda batches: _sides(batches, planes, seeds), "node long, sides array<long>")
-            placed = sides.select("node", F.posexplode("sides").alias("drawn", "side"))
-            return _search(placed.join(state, "node"), ["drawn", "side"], threshold)
+            drawn = sides.select("node", F.posexplode("sides").alias("drawn", "side"))
+            return _search(drawn.join(state, "node"), ["drawn", "side"], threshold, neighbours)
+
+        def place(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+            components = connected_components(links, scratch)
+            joined = classes.join(components, "node", "left")
+            return components, scratch.store(joined.withColumn("component", F.coalesce("component", "node")))
 
+        fresh = {"component": F.col("node"), "inner": F.lit(-2.0), "outer": F.lit(-2.0)}
         found = scratch.store(same_side(vector_of.withColumns(fresh), list(range(FIRST_SETS))))
-        links = None
+        links = spark.createDataFrame([], "a long, b long")
         lists = None
         apart = None
         for turn in range(max_rounds + 1):
             now = found.where(F.col("cosine") >= threshold).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            links = scratch.store((now if links is None else now.unionByName(links)).distinct())
-            components = connected_components(links, scratch)
-            placed = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            before, apart = apart, placed.select("component").distinct().count()
-            if turn == max_rounds or (apart == before and _share_found(placed, threshold) >= recall):
+            links = scratch.store(now.unionByName(links).distinct())
+            components, placed = place(links)
+            joined = components.select("component").distinct().count()
+            before, apart = apart, number - components.count() + joined
+            # So many components hold enough linked ones to tell a share of ``recall``.
+            audited = math.ceil(3 / max(1 - recall, 1e-9) * apart / max(1, joined))
+            if turn == max_rounds or 2 * audited >= number:
+                missed = _links_between(placed, placed, number, threshold, scratch)
+                if not missed.isEmpty():
+                    components, placed = place(links.unionByName(missed))
                 break
-            lists = scratch.store(_merge(found, lists, neighbours, threshold))
-            state = lists.groupBy("node").agg(F.first("room").alias("room"), F.count("*").alias("held"), F.min("cosine").alias("least"))
-            state = state.select("node", "room", F.when(F.col("held") < F.col("room"), -2.0).otherwise(F.col("least")).alias("least"))
+            if apart == before:
+                missed, share = _audit(placed, audited, threshold, scratch)
+                if share >= recall:
+                    if not missed.isEmpty():
+                        components, placed = place(links.unionByName(missed))
+                    break
+                links = links.unionByName(missed)
+            lists = scratch.store(_merge(found, lists, placed, neighbours))
+            last = {k: F.when(F.count_if(w) >= neighbours, F.min(F.when(w, F.col("cosine")))) for k, w in (("inner", F.col("within")), ("outer", ~F.col("within")))}
+            state = lists.groupBy("node").agg(*[v.alias(k) for k, v in last.items()])
+            state = placed.select("node", "component", "embedding").join(state, "node", "left").withColumns({k: F.coalesce(k, fresh[k]) for k in last})
             near = lists.select(F.col("node").alias("centre"), F.col("other").alias("node"))
             near = near.unionByName(near.select(F.col("node").alias("centre"), F.col("centre").alias("node")))
-            near = near.unionByName(state.select(F.col("node").alias("centre"), "node")).distinct()
-            state = vector_of.join(state, "node", "left").withColumns({k: F.coalesce(k, v) for k, v in fresh.items()})
-            around = _search(near.join(state, "node"), ["centre"], threshold)
+            near = near.unionByName(placed.select(F.col("node").alias("centre"), "node")).distinct()
+            around = _search(near.join(state, "node"), ["centre"], threshold, neighbours)
             found = scratch.store(around.unionByName(same_side(state, [FIRST_SETS + turn])))
 
         sizes = components.groupBy("component").agg(F.count("*").alias("members"))
@@ -239,26 +275,23 @@ def near_duplicate_vectors(
         return materialize(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))), name="near_vectors")
 
 
-def _merge(found: DataFrame, lists: DataFrame | None, neighbours: int, threshold: float) -> DataFrame:
-    """The best of old and new neighbours; a list that was full of links has twice the room."""
-    if lists is None:
-        room = F.lit(neighbours)
-        every = found.withColumn("room", room)
-    else:
-        full = lists.groupBy("node").agg(F.first("room").alias("room"), F.count("*").alias("held"), F.min("cosine").alias("least"))
-        saturated = (F.col("held") >= F.col("room")) & (F.col("least") >= threshold)
-        # Past four times the first room, the count within the component does the rest.
-        wider = F.when(saturated & (F.col("room") < 4 * neighbours), 2 * F.col("room")).otherwise(F.col("room"))
-        both = lists.select("node", "other", "cosine").unionByName(found).groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-        every = both.join(full.select("node", wider.alias("room")), "node", "left").withColumn("room", F.coalesce("room", F.lit(neighbours)))
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other"))
-    return every.withColumn("place", place).where(F.col("place") <= F.col("room")).drop("place")
-
-
-def _share_found(placed: DataFrame, threshold: float) -> float:
-    """Share of the links of some vectors, looked up among all vectors, that stay within a component."""
-    rows = placed.select("node", "component", "embedding")
-    asked = rows.orderBy(F.xxhash64("node"), "node").limit(AUDITED).collect()
-    counts = rows.mapInArrow(lambda batches: _audit_batches(batches, asked, threshold), "links long, missed long")
-    links, missed = counts.agg(F.coalesce(F.sum("links"), F.lit(0)), F.coalesce(F.sum("missed"), F.lit(0))).first()
-    return 1.0 - missed / max(1, links)
+def _merge(found: DataFrame, lists: DataFrame | None, placed: DataFrame, neighbours: int) -> DataFrame:
+    """The best of old and new neighbours of each vector, as many ``within`` its component as outside it."""
+    every = found if lists is None else found.unionByName(lists.select("node", "other", "cosine"))
+    every = every.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
+    own = placed.select("node", F.col("component").alias("own"))
+    others = placed.select(F.col("node").alias("other"), F.col("component").alias("its"))
+    every = every.join(own, "node").join(others, "other").select("node", "other", "cosine", (F.col("own") == F.col("its")).alias("within"))
+    place = F.row_number().over(Window.partitionBy("node", "within").orderBy(F.desc("cosine"), "other"))
+    return every.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
+
+
+def _audit(placed: DataFrame, audited: int, threshold: float, scratch: Scratch) -> tuple[DataFrame, float]:
+    """Links that one vector of each of ``audited`` components has to other components, and the share of linked ones without any."""
+    picked = F.min_by(F.struct("node", "embedding"), F.xxhash64("node", F.lit(1))).alias("picked")
+    asked = placed.groupBy("component").agg(picked, F.count("*").alias("members")).orderBy(F.xxhash64("component"), "component").limit(audited)
+    asked = scratch.store(asked.select("component", "picked.*", "members"))
+    missed = scratch.store(_links_between(placed, asked, audited, threshold, scratch))
+    short = missed.select(F.col("a").alias("component")).distinct()
+    linked = asked.where("members > 1").select("component").unionByName(short).distinct().count()
+    return missed, 1.0 - short.count() / max(1, linked)

@@ -75,6 +75,37 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_vectors_far_from_the_largest_group_are_linked_too(spark):
+    group = RNG.normal(0, 0.02, (600, 32)) + RNG.normal(size=32)
+    ones = RNG.normal(size=(400, 32))
+    ones /= np.linalg.norm(ones, axis=1)[:, None]
+    aside = RNG.normal(size=(400, 32))
+    aside -= (aside * ones).sum(axis=1)[:, None] * ones
+    twins = 0.955 * ones + np.sqrt(1 - 0.955**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([ones, twins, group]))]
+    found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), max_rounds=0).collect()}
+    assert [found[400 + i].component_id for i in range(400)] == list(range(400))
+
+
+@pytest.mark.parametrize("recall", [0.5, 0.999])
+def test_a_single_link_joins_two_dense_groups(spark, recall):
+    def group(angle, towards):
+        # One vector leans towards the other group, and the rest lie close together.
+        angles = np.append(np.full(60, angle), towards)
+        flat = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+        return np.concatenate([flat, RNG.normal(0, 0.001, (61, 6))], axis=1)
+
+    vectors = np.concatenate([group(0.0, 0.15), group(0.6, 0.45)])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = unit @ unit.T >= 0.95
+    np.fill_diagonal(links, False)
+    assert links[:61, 61:].sum() == 1
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(docs, recall=recall).collect()}
+    assert {r.component_id for r in found.values()} == {0}
+    assert [found[i].n_links for i in range(len(vectors))] == links.sum(axis=1).tolist()
+
+
 def test_mix_meets_capped_targets(spark):
     rows = [(i, "w " * 10, None, s, None) for i, s in enumerate("a" * 300 + "b" * 300 + "c" * 20)]
     docs = spark.createDataFrame(rows, DOCS)
