@@ -163,6 +163,26 @@ def test_licenses(spark):
     assert [(r.doc_id, r.license, r.containment) for r in scan_licenses(docs).collect()] == [(0, "MIT", 1.0)]
 
 
+def test_licenses_in_other_words(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "Licensed under the MIT License.": {"MIT"},
+        gnu.format("", 3): {"GPL-3.0"},
+        gnu.format("", 2): {"GPL-2.0"},
+        gnu.format("Lesser ", "2.1"): {"LGPL-2.1"},
+        "made available under the terms of the Eclipse Public License 2.0 which is available at": {"EPL-2.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear": {"ISC"},
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR mit\nint x;": {"GPL-2.0", "MIT"},
+        "# SPDX-License-Identifier: Artistic-2.0 and then some": {"Artistic-2.0"},
+    }
+    docs = spark.createDataFrame([(i, f"{prose(21, i)} {t} {prose(30, 50 + i)}") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = scan_licenses(docs).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+    assert {r.first_word for r in found if r.doc_id >= 8} == {21}
+
+
 def test_quality_record_of_a_site_moves_a_score(spark):
     good, bad = [prose(60, i) for i in range(40)], [prose(60, i).upper() + "!!" for i in range(40)]
     labelled = spark.createDataFrame([(t, q) for q, texts in ((1, good), (0, bad)) for t in texts], "text string, quality int")
