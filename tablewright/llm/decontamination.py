@@ -6,8 +6,10 @@ diagonals (position in the text less position in the passage). So each task
 counts shared q-grams in overlapping diagonal bands, keeps the bands that reach
 that number, and aligns only those, within the band.
 
-Long items are cut into overlapping passages, so that a document holding a good
-part of an item is found too. Characters are UTF-8 bytes here; letters A-Z count
+Long items are cut into overlapping passages, so that a document quoting part of
+an item is found too: short passages at close starts for verbatim quotes, and
+long ones, whose edits may stand closer together. Items too short for edits are
+looked up as they are, between word boundaries. Characters are UTF-8 bytes here; letters A-Z count
 as a-z and any white space as a space.
 """
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +30,50 @@ from tablewright.llm.shingles import gram_hashes, text_slices
 Q = 12
 #: Edits allowed per character of a passage.
 EDIT_SHARE = 0.06
-#: Bytes of a passage, and between the starts of two.
-PASSAGE, STEP = 200, 100
-#: Items with fewer bytes occur by chance and are left out.
-MIN_ITEM = 40
+#: Bytes of a passage, and between the starts of two, for short and for long passages.
+PASSAGES = ((80, 20), (200, 100))
+#: Items with fewer bytes must occur unedited, as whole words.
+MIN_EDITED = 40
 #: Bytes of benchmark text that tasks hold at once; a larger benchmark takes several passes over the documents.
-PASS_BYTES = 4_000_000
+PASS_BYTES = 1_300_000
 
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 MATCH_SCHEMA = "doc_id long, item_id long, start long, end long, edits int"
 
 
+def _passages(text: bytes) -> set[bytes]:
+    """The passages of an item; the last of each length ends where the item does."""
+    found = set()
+    for size, step in PASSAGES:
+        last = max(0, len(text) - size)
+        found |= {text[start : start + size] for start in [*range(0, last, step), last]}
+    return found
+
+
+def _parts_words(text: bytes, at: int) -> bool:
+    """Whether no word of the text goes on across byte ``at``."""
+    before, after = text[max(0, at - 4) : at].decode("utf-8", "ignore"), text[at : at + 4].decode("utf-8", "ignore")
+    return not (before[-1:].isalnum() and after[:1].isalnum())
+
+
+class Phrases:
+    """Short texts that are found where they occur unedited, as whole words."""
+
+    def __init__(self, rows: list[tuple[int, bytes]]) -> None:
+        self.items: dict[bytes, list[int]] = {}
+        for item, text in rows:
+            self.items.setdefault(text, []).append(item)
+        self.hashes = {n: np.unique([gram_hashes(t, n)[0] for t in self.items if len(t) == n]) for n in {len(t) for t in self.items}}
+
+    def find(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """Item, start, end and edits of each occurrence."""
+        for n, hashes in self.hashes.items():
+            for start in np.flatnonzero(np.isin(gram_hashes(text, n), hashes)).tolist():
+                if _parts_words(text, start) and _parts_words(text, start + n):
+                    for item in self.items.get(text[start : start + n], []):
+                        yield item, start, start + n, 0
+
+
 @dataclass
 class Index:
     """The q-grams of some passages, sorted by hash."""
@@ -50,6 +86,7 @@ class Index:
     gram_passage: np.ndarray
     gram_place: np.ndarray
     maybe: np.ndarray
+    phrases: Phrases
 
     _BITS = 22
 
@@ -57,19 +94,21 @@ class Index:
     def build(cls, rows: list[tuple[int, bytes]]) -> Index:
         items, passages = [], []
         for item, text in rows:
-            for start in range(0, max(1, len(text) - PASSAGE + STEP), STEP):
+            for passage in sorted(_passages(text)) if len(text) >= MIN_EDITED else []:
                 items.append(item)
-                passages.append(text[start : start + PASSAGE])
+                passages.append(passage)
         lengths = np.array([len(p) for p in passages], dtype=np.int64)
         edits = (lengths * EDIT_SHARE).astype(np.int64)
         grams = [gram_hashes(p, Q) for p in passages]
-        owner = np.repeat(np.arange(len(passages)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams])
-        joined = np.concatenate(grams)
+        owner = np.repeat(np.arange(len(passages)), np.array([len(g) for g in grams], dtype=np.int64))
+        place = np.concatenate([np.zeros(0, dtype=np.int64), *[np.arange(len(g)) for g in grams]])
+        joined = np.concatenate([np.zeros(0, dtype=np.uint64), *grams])
         order = np.argsort(joined, kind="stable")
         maybe = np.zeros(1 << cls._BITS, dtype=bool)
         maybe[joined >> np.uint64(64 - cls._BITS)] = True
-        return cls(passages, np.array(items), edits, lengths - Q + 1 - edits * Q, joined[order], owner[order], place[order], maybe)
+        phrases = Phrases([(item, text) for item, text in rows if len(text) < MIN_EDITED])
+        needed = lengths - Q + 1 - edits * Q
+        return cls(passages, np.array(items, dtype=np.int64), edits, needed, joined[order], owner[order], place[order], maybe, phrases)
 
     def hits(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Passage and diagonal of each q-gram that the text shares with a passage."""
@@ -134,7 +173,7 @@ def _find_in(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, int,
     """Text, item, start, end and edits of each match; starts and ends count from the text's start."""
     joined = b"\0".join(texts).translate(_PLAIN)
     first = np.cumsum([0] + [len(t) + 1 for t in texts])
-    for item, start, end, edits in zip(*index.find(joined)):
+    for item, start, end, edits in chain(zip(*index.find(joined)), index.phrases.find(joined)):
         text = int(np.searchsorted(first, (start + end) // 2, side="right")) - 1
         size = len(texts[text])
         yield text, int(item), int(max(start - first[text], 0)), int(min(end - first[text], size)), int(edits)
@@ -164,11 +203,11 @@ def _clean_batches(batches: Iterator[pa.RecordBatch], column: str, index: Index)
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:
-    """The benchmark in parts of a bounded size. Items that are null or short are left out."""
+    """The benchmark in parts of a bounded size. Items that are null or empty are left out."""
     held, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").toLocalIterator():
         text = (row.text or "").strip().encode().translate(_PLAIN)
-        if len(text) >= MIN_ITEM:
+        if text:
             held.append((row.item_id, text))
             size += len(text)
         if size >= PASS_BYTES:

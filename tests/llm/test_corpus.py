@@ -126,6 +126,17 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id for r in without_benchmark(docs, benchmark).collect()) == [2, 3, 4]
 
 
+def test_quotes_from_benchmark_items_and_short_items(spark):
+    item = prose(60, 80)
+    texts = [f"{prose(30, 81)} {item[start : start + 100]} {prose(30, 82)}" for start in (0, 57, 133, len(item) - 100)]
+    texts += ["It said “Who ran?”", "who ran? he did", "nobody knows who ran?x", "who rang?", prose(90, 83)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, "Who ran")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect())
+    assert found == [(0, 7), (1, 7), (2, 7), (3, 7), (4, 8), (5, 8), (6, 8)]
+    assert sorted(r.doc_id for r in without_benchmark(docs, benchmark).collect()) == [7, 8]
+
+
 def test_language_network_tells_languages_apart(spark):
     texts = ["the thing with that other " * 20, "über größe straße für mädchen " * 20] * 4
     network = train(texts, ["en", "de"] * 4, steps=60)
