@@ -197,7 +197,12 @@ def _score_batches(batches: Iterator[pa.RecordBatch], network: Network) -> Itera
 
 def _known_batches(batches: Iterator[pa.RecordBatch], column: str, network: Network) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = [x != UNKNOWN for _, texts in text_slices(batch[column]) for x in _predict(texts, network)[0]]
+        slices = (texts for _, texts in text_slices(batch[column]))
+        if network.labels:
+            keep = [x != UNKNOWN for texts in slices for x in _predict(texts, network)[0]]
+        else:
+            # A network that had nothing to learn from says nothing against a text.
+            keep = [has_letter(t) for texts in slices for t in texts]
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 

@@ -145,6 +145,7 @@ def test_language_network_tells_languages_apart(spark):
     assert sorted(r.doc_id for r in with_language(docs, network).collect()) == [1, 2]
     nothing = fit_language_network(spark.createDataFrame([], DOCS))
     assert isinstance(nothing, Network) and {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {UNKNOWN}
+    assert sorted(r.doc_id for r in with_language(docs, nothing).collect()) == [1, 2]
 
 
 def test_secrets_of_known_form_and_by_novelty(spark):
