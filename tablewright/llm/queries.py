@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import mixing, token_files
+from tablewright.llm.collocations import frequent_phrases, rank_collocations
 from tablewright.llm.decontamination import benchmark_matches
+from tablewright.llm.filter_audit import COPIES, TEXT_FILTERS, audit_filters, failed_filters, with_labels
 from tablewright.llm.language_id import fit_language_network, identify_languages
 from tablewright.llm.licenses import scan_licenses
 from tablewright.llm.near_duplicates import near_duplicates
@@ -20,6 +22,7 @@ from tablewright.llm.near_vectors import near_duplicate_vectors
 from tablewright.llm.quality import fit_form_classifier, score_quality
 from tablewright.llm.sampling import labelled_sample
 from tablewright.llm.secrets import KINDS, scan_secrets
+from tablewright.llm.sharding import read_shards, size_of, write_shards
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.plans.workspace import Scratch, materialize, run_dir
 
@@ -121,3 +124,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices that each document holds."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as eight shards of nearly equal size, and return each document's place in them."""
+    path = run_dir(spark, "shards")
+    write_shards(_table(spark, folder, "documents"), path, shards=8)
+    text = F.col("doc.text")
+    return read_shards(spark, path).select(
+        "doc.doc_id",
+        size_of(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes after the others, in every order they may run in, for each language.
+
+    A: under 200 words. B: under half of the words differ. C: over 3% capitals.
+    D: holds a symbol of ``#$%&*|``. E: a copy of another document."""
+    failed = failed_filters(_table(spark, folder, "documents"))
+    return audit_filters(with_labels(failed, _table(spark, folder, "labels")), "".join([*TEXT_FILTERS, COPIES]))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that hold together best, of those that occur ten times."""
+    return rank_collocations(frequent_phrases(_table(spark, folder, "documents")))
