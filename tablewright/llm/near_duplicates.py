@@ -12,9 +12,10 @@ similarity of at least ``threshold``. The steps:
 3. In a first pass each bucket offers only enough pairs to hold together what
    looks alike. They are verified on the full sets, and what they link becomes
    one component. The second pass finds every class that may still link to
-   another component, and tests it against that component's members, which lie
-   together in shelves of a bounded size. So a group of thousands of copies
-   isn't verified pair by pair, yet no link between components is skipped.
+   another component. Classes that look alike lie together in shelves of a bounded
+   size, and a class visits whole shelves: its full set is tested there against all that
+   belong to other components. So neither thousands of copies nor thousands of texts
+   just below the threshold become a row for each pair, yet no link between components is skipped.
 
 Large buckets are cut into blocks of a bounded size; the first pass compares
 within blocks, the second also every block with every other.
@@ -23,7 +24,7 @@ within blocks, the second also every block with every other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ BANDS, ROWS = 48, 5
 BATCH = 48
 #: Classes of a bucket that are compared in one block.
 BLOCK = 512
-#: Classes of a component whose full sets are held together.
-SHELF = 64
+#: Classes whose full sets are held together, and the classes that visit them in one task.
+SHELF, VISITORS = 256, 256
 
 _RANDOM = np.random.default_rng(75_025)
 _FLIPS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -183,11 +184,11 @@ def _compare_batches(
         return _unique_rows(a=np.minimum(a, b)[order], b=np.maximum(a, b)[order])
 
     def visits(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        # The class of the smaller component visits the shelf of the other.
-        sizes, components = rows["members"], rows["component"]
-        swap = (sizes[a] > sizes[b]) | ((sizes[a] == sizes[b]) & (components[a] > components[b]))
+        # The class of the smaller component visits the shelf of the other; of equal ones always the same shelf is visited.
+        sizes, shelves = rows["members"], rows["shelf"]
+        swap = (sizes[a] > sizes[b]) | ((sizes[a] == sizes[b]) & (shelves[a] > shelves[b]))
         a, b = np.where(swap, b, a), np.where(swap, a, b)
-        return _unique_rows(node=rows["node"][a], component=components[b], shelf=rows["shelf"][b])
+        return _unique_rows(node=rows["node"][a], shelf=shelves[b])
 
     for batch in batches:
         if not len(batch):
@@ -215,7 +216,7 @@ def _changes(rows: dict[str, np.ndarray]) -> np.ndarray:
     return new
 
 
-@cache
+@lru_cache(maxsize=16)
 def _triangle(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
 
@@ -225,9 +226,8 @@ def _compare(members: DataFrame, threshold: float, miss: float, spanning: bool)
 
     ``members`` has a row for each class of each bucket, with the bucket's
     ``size`` and the class's ``component``, the component's number of
-    ``members`` and its ``shelf`` there. Returns pairs ``a < b`` that span what
-    looks alike, or the shelves ``component, shelf`` that each ``node`` must
-    still be tested against."""
+    ``members`` and the class's ``shelf``. Returns pairs ``a < b`` that span what
+    looks alike, or each ``shelf`` that a ``node`` must still be tested against."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = members.withColumn("block", F.pmod(F.xxhash64("node", "key"), blocks).cast("int"))
     if spanning:
@@ -245,7 +245,7 @@ def _compare(members: DataFrame, threshold: float, miss: float, spanning: bool)
         .sortWithinPartitions(*group)
         .mapInArrow(
             lambda batches: _compare_batches(batches, threshold, miss, spanning),
-            "a long, b long" if spanning else "node long, component long, shelf long",
+            "a long, b long" if spanning else "node long, shelf long",
         )
         .distinct()
     )
@@ -272,21 +272,21 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Da
 
 
 def _visit_batches(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iterator[pa.RecordBatch]:
-    """Test visitors against the shelf whose rows come before theirs; one link for each visitor that has any."""
+    """Test visitors against the shelf whose rows come before theirs; one link to each component in which a visitor has any."""
     shelf: tuple[int, int] | None = None
-    nodes: list[int] = []
+    hosts: list[tuple[int, int]] = []
     sets: list[np.ndarray] = []
     for batch in batches:
         found: list[tuple[int, int]] = []
-        places = list(zip(batch["component"].to_pylist(), batch["shelf"].to_pylist()))
-        visiting, names = batch["visiting"].to_pylist(), batch["node"].to_pylist()
+        places = list(zip(batch["shelf"].to_pylist(), batch["turn"].to_pylist()))
+        visiting, names, components = (batch[c].to_pylist() for c in ("visiting", "node", "component"))
         for first, texts in text_slices(batch["text"]):
             shingles, counts = shingle_sets(texts, words)
             for i, own in enumerate(np.split(shingles, np.cumsum(counts)[:-1]), start=first):
                 if places[i] != shelf:
-                    shelf, nodes, sets = places[i], [], []
+                    shelf, hosts, sets = places[i], [], []
                 if not visiting[i]:
-                    nodes.append(names[i])
+                    hosts.append((components[i], names[i]))
                     sets.append(own)
                     continue
                 sizes = np.array([len(x) for x in sets])
@@ -294,20 +294,25 @@ def _visit_batches(batches: Iterator[pa.RecordBatch], percent: int, words: int)
                 same = own[np.minimum(np.searchsorted(own, there), len(own) - 1)] == there
                 shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
                 linked = np.flatnonzero(100 * shared >= percent * (sizes + len(own) - shared))
-                if len(linked):
-                    found.append((names[i], nodes[linked[0]]))
+                others = {component: node for component, node in (hosts[k] for k in linked) if component != components[i]}
+                found += [(names[i], node) for node in others.values()]
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
 def _visit(visits: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links between the visiting classes and the members of the shelves they visit."""
-    place = ["component", "shelf"]
-    hosts = groups.join(visits.select(*place).distinct(), place, "left_semi").select("node", *place)
-    rows = visits.select("node", *place, F.lit(True).alias("visiting")).unionByName(hosts.withColumn("visiting", F.lit(False)))
+    """Links between the visiting classes and the members of the shelves they visit.
+
+    A shelf with many visitors is held in several tasks, each with its turn of them."""
+    turns = visits.groupBy("shelf").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("turns"))
+    turn = F.pmod(F.xxhash64("node"), "turns").cast("int").alias("turn")
+    rows = visits.join(turns, "shelf").join(groups.select("node", "component"), "node").select("node", "component", "shelf", turn, F.lit(True).alias("visiting"))
+    each = F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn")
+    hosts = groups.join(turns, "shelf").select("node", "component", "shelf", each, F.lit(False).alias("visiting"))
+    rows = rows.unionByName(hosts)
     return (
         rows.join(_texts(docs, groups, rows.select("node").distinct()), "node")
-        .repartition(*place)
-        .sortWithinPartitions(*place, "visiting", "node")
+        .repartition("shelf", "turn")
+        .sortWithinPartitions("shelf", "turn", "visiting", "node")
         .mapInArrow(lambda batches: _visit_batches(batches, percent, words), "a long, b long")
     )
 
@@ -367,14 +372,18 @@ def near_duplicates(
 
         # Second pass: what remains between components.
         counts = components.groupBy("component").agg(F.count("*").alias("members"))
-        shelf = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / SHELF)).cast("int")
-        placed = components.join(counts, "component").withColumn("shelf", shelf)
-        groups = classes.select("node", "locator").join(placed, "node", "left")
-        groups = scratch.store(groups.select("node", "locator", *[F.coalesce(c, alone[c]).alias(c) for c in alone]))
-        members = members.join(groups.drop("locator"), "node")
+        placed = components.join(counts, "component")
+        placed = classes.select("node").join(placed, "node", "left").select("node", *[F.coalesce(c, alone[c]).alias(c) for c in ("component", "members")])
+        members = members.join(placed, "node")
         unsettled = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        members = members.join(unsettled.where("least != most").select("key"), "key", "left_semi")
-        visits = scratch.store(_compare(members, threshold, miss, spanning=False))
+        members = scratch.store(members.join(unsettled.where("least != most").select("key"), "key", "left_semi"))
+        # Classes of one large bucket look alike and share shelves.
+        homes = scratch.store(members.groupBy("node").agg(F.max_by("key", "size").alias("home")))
+        shelves = homes.groupBy("home").agg(F.ceil(F.count("*") / SHELF).alias("shelves"))
+        shelf = F.xxhash64("home", F.pmod(F.xxhash64("node"), "shelves")).alias("shelf")
+        shelves = homes.join(shelves, "home").select("node", shelf)
+        groups = scratch.store(classes.select("node", "locator").join(placed, "node").join(shelves, "node"))
+        visits = scratch.store(_compare(members.join(shelves, "node"), threshold, miss, spanning=False))
         more = scratch.store(_visit(visits, groups, narrow, percent, words))
         if not more.isEmpty():
             components = connected_components(links.unionByName(more), scratch)
