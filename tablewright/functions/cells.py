@@ -41,7 +41,6 @@ RANKING_NULL_TOKENS = DEFAULT_NULL_TOKENS + (RANKING_NULL_TOKEN,)
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
-THOUSANDS_NUMBER_PATTERN = r"^[+-]?[0-9][0-9,]*(\.[0-9]+)?$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPECIAL_DOUBLE_PATTERN = r"^[+-]?([Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)$"
 
@@ -61,10 +60,6 @@ def null_if_token(col, tokens=DEFAULT_NULL_TOKENS) -> Column:
     return F.when(c.isin(*tokens), F.lit(None)).otherwise(c)
 
 
-def is_null_token(col, tokens=DEFAULT_NULL_TOKENS) -> Column:
-    return _c(col).isin(*tokens)
-
-
 def parse_int(col, strict: bool = False) -> Column:
     """Optional sign and digits as INT, else NULL; with ``strict`` other text raises."""
     c = _c(col)
@@ -95,13 +90,38 @@ def parse_number(col, thousands: str = ",", decimal: str = ".") -> Column:
     return F.when(c.rlike(pattern), plain.try_cast("double"))
 
 
+def holds_integer(col) -> Column:
+    """Whether the text is an optional sign and digits, and nothing else."""
+    return _c(col).rlike(INT_PATTERN)
+
+
+def holds_number(col) -> Column:
+    """Whether the text is a number with a decimal point, a NaN or an infinity; spaces around it don't matter."""
+    c = F.trim(_c(col))
+    return c.rlike(DOUBLE_PATTERN) | c.rlike(SPECIAL_DOUBLE_PATTERN)
+
+
+def column_type(n_values, all_integers, all_numbers) -> Column:
+    """The type that a text column calls for: ``bigint``, ``double`` or ``string``.
+
+    A column without any value is ``double``, so that missing numbers keep a numeric type."""
+    return (
+        F.when(_c(n_values) == 0, F.lit("double"))
+        .when(_c(all_integers), F.lit("bigint"))
+        .when(_c(all_numbers), F.lit("double"))
+        .otherwise(F.lit("string"))
+    )
+
+
+def read_double(col) -> Column:
+    """The text of a number as DOUBLE. NaN may carry a sign."""
+    c = F.trim(_c(col))
+    return F.when(c.rlike(r"^[+-]?[Nn][Aa][Nn]$"), F.lit(float("nan"))).otherwise(c.try_cast("double"))
+
+
 def strip_literals(col, *literals: str) -> Column:
     """Remove every occurrence of each literal, in the order given."""
     c = _c(col)
     for lit in literals:
         c = F.replace(c, F.lit(lit), F.lit(""))
     return c
-
-
-def utf8_bytes(col) -> Column:
-    return F.octet_length(_c(col))

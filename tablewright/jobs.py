@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import alerts as A
+from tablewright.operators import gaps
+from tablewright.operators.agreement import rank_agreement
 from tablewright.operators.fidelity import table_fidelity
 from tablewright.operators import relational as R
 from tablewright.operators import staging as S
+from tablewright.operators.nearest_names import nearest_names
 from tablewright.operators.webtables import explode_tables, header_signatures as _signatures, parse_pages
 from tablewright.plans import enrichment as E
 from tablewright.plans import extraction as X
@@ -26,6 +29,7 @@ from tablewright.plans.pipeline import (
     enriched_stage_view,
     load_batch,
     load_run,
+    rebuild_table,
     run_etl_job,
     run_rows,
     standings_stage_view,
@@ -225,6 +229,16 @@ def unranked_teams(spark: SparkSession, folder: str) -> DataFrame:
     return E.unranked_teams(*_current(spark, folder))
 
 
+def ranking_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each team that the ranking lacks, the most similar name there and how many rows it would mend."""
+    standings, ranking = (materialize(df, spark, "teams") for df in _current(spark, folder))
+    lost = E.unranked_teams(standings, ranking).where("team is not null").groupBy("team").agg(F.count("*").alias("n_rows"))
+    found = nearest_names(lost.select(F.col("team").alias("name")), ranking.select(F.col("team").alias("name")))
+    return found.join(lost, found["name"] == lost["team"]).select(
+        F.col("name").alias("standings_team"), F.col("nearest").alias("ranking_team"), "distance", "n_rows"
+    )
+
+
 def case_only_matches(spark: SparkSession, folder: str) -> DataFrame:
     return E.case_only_matches(*_current(spark, folder))
 
@@ -302,6 +316,18 @@ def ensure_target(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.ensure_table(spark, path, W.TARGET_DDL, ("edition",)).select(*W.TARGET_COLUMNS)
 
 
+def rebuild_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse table built anew from all staged loads, as after losing it."""
+    out = run_dir(spark, "rebuild_target")
+    return rebuild_table(spark, table(spark, folder, "stage_lines"), f"{out}/target", f"{out}/rejects")
+
+
+def ranking_vs_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per edition, whether better-ranked teams won more points: 1 if always, -1 if the reverse holds."""
+    rows = R.distinct_rows(_target(spark, folder)).where(~F.isnan("rank_position"))
+    return rank_agreement(rows, "edition", "rank_position", "points")
+
+
 def write_clustered(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
     """Store the warehouse table by team; choose ``buckets`` so that a file fits in a task's memory."""
     out = run_dir(spark, "write_clustered")
@@ -337,6 +363,11 @@ def infer_types(spark: SparkSession, folder: str) -> DataFrame:
     return S.infer_types(_records(spark, folder))
 
 
+def read_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of every stage file, read with the type that its column's values call for."""
+    return S.typed_cells(materialize(_records(spark, folder), spark, "stage_records"))
+
+
 def clean_cells(spark: SparkSession, folder: str) -> DataFrame:
     return S.clean_cells(_records(spark, folder))
 
@@ -478,6 +509,11 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
     return A.late_events(_events(spark, folder))
 
 
+def load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that no run loaded, as ranges to run again."""
+    return gaps.load_gaps(table(spark, folder, "dag_runs"), A.run_outcomes(_events(spark, folder)))
+
+
 def daily_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_run_summary(_events(spark, folder), table(spark, folder, "dag_runs"))
 

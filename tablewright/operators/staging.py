@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import (
     DEFAULT_NULL_TOKENS,
-    DOUBLE_PATTERN,
-    INT_PATTERN,
     RANKING_NULL_TOKEN,
     RANKING_NULL_TOKENS,
-    SPECIAL_DOUBLE_PATTERN,
     clean_cell,
+    column_type,
+    holds_integer,
+    holds_number,
     null_if_token,
     parse_number,
     parse_whole_number,
+    read_double,
 )
 from tablewright.plans import worldcup as W
 
@@ -109,9 +110,9 @@ def infer_types(records: DataFrame) -> DataFrame:
     """Per file and header column: ``bigint`` if every non-null field is an
     integer, else ``double`` if every one is a number, else ``string``."""
     c = _cells(records)
-    is_null = F.col("raw").isNull() | _is_token(F.col("raw"), tokens_for(F.col("file_path")))
-    as_int = F.col("raw").rlike(INT_PATTERN)
-    as_double = F.col("raw").rlike(DOUBLE_PATTERN) | F.col("raw").rlike(SPECIAL_DOUBLE_PATTERN)
+    is_null = _is_missing()
+    as_int = holds_integer("raw")
+    as_double = holds_number("raw")
     g = c.groupBy("file_path", "position").agg(
         F.first("column").alias("column"),
         F.bool_and(is_null | as_int).alias("_int"),
@@ -119,15 +120,50 @@ def infer_types(records: DataFrame) -> DataFrame:
         F.count_if(~is_null).alias("_n_values"),
         F.count_if(is_null).alias("n_null"),
     )
-    inferred = (
-        F.when(F.col("_n_values") == 0, F.lit("double"))
-        .when(F.col("_int"), F.lit("bigint"))
-        .when(F.col("_double"), F.lit("double"))
-        .otherwise(F.lit("string"))
-    )
+    inferred = column_type("_n_values", "_int", "_double")
     return g.select("file_path", "position", "column", inferred.alias("inferred"), "n_null")
 
 
+def _is_missing() -> F.Column:
+    return F.col("raw").isNull() | _is_token(F.col("raw"), tokens_for(F.col("file_path")))
+
+
+def typed_cells(records: DataFrame) -> DataFrame:
+    """One row per record and header column, read with the type its column has in its file.
+
+    Returns ``file_path, record_no, position, column, type``, the ``text`` (NULL if
+    absent or a null token), and the value as ``long_value`` in a ``bigint``
+    column and ``double_value`` in any numeric one. The types come from one
+    aggregate over all files; there is one row for each file and column, which meets the
+    cells by both, so a large file stays spread over tasks by Spark's split of skewed joins."""
+    types = infer_types(records).select("file_path", "position", F.col("inferred").alias("type"))
+    text = F.when(~_is_missing(), F.col("raw"))
+    cells = _cells(records).withColumn("text", text).join(types, ["file_path", "position"])
+    return cells.select(
+        "file_path",
+        "record_no",
+        "position",
+        "column",
+        "type",
+        "text",
+        F.when(F.col("type") == "bigint", F.col("text").try_cast("bigint")).alias("long_value"),
+        F.when(F.col("type") != "string", read_double("text")).alias("double_value"),
+    )
+
+
+def typed_table(records: DataFrame, file_path: str) -> DataFrame:
+    """One stage file as a table: its header's columns, with the types their values call for.
+
+    An integer beyond 64 bits reads as NULL. Repeated header names stay repeated."""
+    own = records.where(F.col("file_path") == file_path)
+    columns = []
+    for c in sorted(infer_types(own).collect(), key=lambda c: c.position):
+        raw = null_if_token(F.get("fields", F.lit(c.position)), RANKING_NULL_TOKENS if file_path.endswith(RANKING_FILE) else DEFAULT_NULL_TOKENS)
+        value = {"bigint": raw.try_cast("bigint"), "double": read_double(raw), "string": raw}[c.inferred]
+        columns.append(value.alias(c.column))
+    return own.select(*columns)
+
+
 def clean_cells(records: DataFrame) -> DataFrame:
     """Every field with its white-space-normalised text."""
     r = records.select("file_path", "record_no", F.posexplode("fields").alias("position", "raw"))

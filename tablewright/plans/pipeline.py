@@ -18,6 +18,7 @@ from tablewright.plans import extraction as X
 from tablewright.plans import worldcup as W
 from tablewright.plans.workspace import materialize
 from tablewright.sinks import warehouse
+from tablewright.sources.stage_files import read_stage_files
 
 _STAGE_HEADER = {v: k for k, v in W.STAGE_NAMES.items()}
 
@@ -41,10 +42,16 @@ def load_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The typed batch is computed once and stored: the rejects, the upsert's
     batch keys, its touched editions and its merged rows all read it."""
+    accepted, rejected = judged_loads(records)
+    return accepted.drop("file_path"), rejected
+
+
+def judged_loads(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`load_batch`, the accepted ones with the ``file_path`` they come from."""
     b = materialize(S.enriched_batch(records), name="load_batch")
     ok = F.col("_complete") & E.fits_widths()
     accepted = b.where(ok).select(
-        *W.ENRICHED_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("fetched_at")
+        "file_path", *W.ENRICHED_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("fetched_at")
     )
     rejected = b.where(~ok).select(
         "file_path",
@@ -54,6 +61,29 @@ def load_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def rebuild_table(spark: SparkSession, lines: DataFrame, path: str, rejects: str) -> DataFrame:
+    """Build the warehouse table at the new location ``path`` from all staged loads, and return it.
+
+    The result is what upserting the loads one after another would leave, in the
+    order they were written (then by path): of each key, the rows of the last load that
+    has it. That load is the greatest in one aggregate, so the table is written once,
+    however many loads there were. Refused records go to ``rejects`` and displace nothing."""
+    if warehouse.read_table(spark, path, W.TARGET_DDL) is not None:
+        raise ValueError(f"there is a table at {path} already")
+    warehouse.ensure_table(spark, path, W.TARGET_DDL, ("edition",))
+    accepted, rejected = judged_loads(read_stage_files(lines, (S.ENRICHED_FILE,)))
+    rejected.write.parquet(rejects)
+    written = lines.groupBy("file_path").agg(F.max("written_at").alias("written_at"))
+    keys = list(W.TARGET_KEYS)
+    # Each load's keys, once: narrow rows decide, and the full ones are joined by key and file.
+    holders = accepted.select(*keys, "file_path").distinct().join(written, "file_path")
+    last = holders.groupBy(*keys).agg(F.max(F.struct("written_at", "file_path")).alias("load"))
+    last = last.select(*keys, F.col("load.file_path").alias("file_path"))
+    rows = accepted.join(last, [*keys, "file_path"], "left_semi").select(*W.TARGET_COLUMNS)
+    rows.hint("rebalance", "edition").write.mode("append").partitionBy("edition").parquet(path)
+    return spark.read.parquet(path).select(*W.TARGET_COLUMNS)
+
+
 def run_etl_job(
     spark: SparkSession,
     snapshots: DataFrame,

@@ -46,6 +46,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType | str, partition_by: Sequence[str]) -> DataFrame:
     """Create an empty table with ``schema`` at ``path`` unless one exists; return it.
 
+    The new table is one file without rows that names all columns and their types,
+    so whoever opens the folder sees them; rows later go to partition folders beside it.
     An existing table and its rows are left as they are, so repeating the step
     changes nothing.  A swap that a dead run left half done is finished first."""
     _finish_swaps(spark, path, schema, partition_by)
@@ -53,7 +55,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType | str, par
     if existing is not None:
         return existing
     empty = spark.createDataFrame([], schema)
-    empty.write.mode("ignore").partitionBy(*partition_by).parquet(path)
+    empty.coalesce(1).write.mode("ignore").parquet(path)
     return _read(spark, path, schema)
 
 

@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 from tablewright.operators.prefix import running_max_before
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of page snapshots."""
-    return spark.read.parquet(path)
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of HTML files as pages, one per file: ``snapshot_id`` (the number
+    that the file is named by, else NULL), ``url`` (the file's address) and ``html``.
+
+    A page is the file's bytes read as UTF-8: line breaks, a byte-order mark and
+    outer white space stay. Spark's file scan leaves out files without a byte. Their
+    names are listed apart, and they are pages with an empty text."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+    pages = files.select(F.col("path").alias("url"), F.col("content").cast("string").alias("html"))
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    empty = [(f.getPath().toString(), "") for f in listed if f.isFile() and f.getLen() == 0 and f.getPath().getName().endswith(".html")]
+    pages = pages.unionByName(spark.createDataFrame(empty, "url string, html string"))
+    return pages.select(F.regexp_extract("url", r"(?:^|/)([0-9]+)\.html$", 1).try_cast("bigint").alias("snapshot_id"), "url", "html")
 
 
 def usable(snapshots: DataFrame) -> DataFrame:
