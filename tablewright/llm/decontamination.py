@@ -32,6 +32,8 @@ Q = 12
 EDIT_SHARE = 0.06
 #: Bytes of a passage, and between the starts of two, for short and for long passages.
 PASSAGES = ((80, 20), (200, 100))
+#: Bytes between texts that are searched together: more than any passage's edits, so that none spans two texts.
+GAP = b"\0" * (int(max(size for size, _ in PASSAGES) * EDIT_SHARE) + 1)
 #: Items with fewer bytes must occur unedited, as whole words.
 MIN_EDITED = 40
 #: Bytes of benchmark text that tasks hold at once; a larger benchmark takes several passes over the documents.
@@ -171,8 +173,8 @@ def align(text: bytes, passages: list[bytes], diagonals: np.ndarray, budgets: np
 
 def _find_in(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, int, int, int]]:
     """Text, item, start, end and edits of each match; starts and ends count from the text's start."""
-    joined = b"\0".join(texts).translate(_PLAIN)
-    first = np.cumsum([0] + [len(t) + 1 for t in texts])
+    joined = GAP.join(texts).translate(_PLAIN)
+    first = np.cumsum([0] + [len(t) + len(GAP) for t in texts])
     for item, start, end, edits in chain(zip(*index.find(joined)), index.phrases.find(joined)):
         text = int(np.searchsorted(first, (start + end) // 2, side="right")) - 1
         size = len(texts[text])
