@@ -103,6 +103,8 @@ class _WordEncoder:
     #: Stands between words that are encoded together; words that hold it are encoded alone.
     _MARK = b"\x01"
     _CLOSING = b".,;:!?%*&#$|"
+    #: Begins the special tokens, which are looked for before letters are lowered; texts that hold it are encoded at once.
+    _SPECIAL = b"<|"
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
@@ -139,10 +141,10 @@ class _WordEncoder:
             return [self._ids(t.decode()).tobytes() for t in texts]
         if len(self.known) > _KNOWN_WORDS:
             self.known = {b"": b""}
-        split = [t.lower().replace(b"\n", b" ").split(b" ") for t in texts]
+        split = [[] if self._SPECIAL in t else t.lower().replace(b"\n", b" ").split(b" ") for t in texts]
         new = set().union(*split).difference(self.known)
         self._learn(new)
-        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        packed = [b"".join(map(self.known.__getitem__, words)) if words else self._ids(t.decode()).tobytes() for t, words in zip(texts, split)]
         for word in new:
             if len(word) > _KNOWN_LENGTH:
                 del self.known[word]
