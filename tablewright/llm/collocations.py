@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.shingles import SLICE_BYTES, mix
+from tablewright.llm.shingles import mix
 from tablewright.plans.workspace import Scratch, materialize
 
 #: Bytes that end a piece of text; no phrase goes beyond them. Words end there, and at spaces and tabs.
@@ -41,8 +41,12 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(31_013).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _BYTE_CODES[:, 65:91] = _BYTE_CODES[:, 97:123]
 
+#: Bytes of text that are hashed in one step.
+SLICE_BYTES = 1 << 18
 #: Fingerprints that a task adds up before it sends them on.
-HELD = 1 << 20
+HELD = 1 << 19
+#: Rows that they send at once.
+SENT = 1 << 16
 #: Bits of the map of frequent phrases (8 MB).
 MAP_BITS = 26
 
@@ -131,14 +135,15 @@ def _count_batches(batches: Iterator[pa.RecordBatch], length: int, shorter: np.n
     """Fingerprints of all phrases of a length whose parts may be frequent, equal ones added up."""
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def added_up() -> pa.RecordBatch:
+    def added_up() -> Iterator[pa.RecordBatch]:
         keys, checks, locators = (np.concatenate(c) for c in zip(*held))
         held.clear()
         order, starts = _runs(keys, checks)
         least = np.minimum.reduceat(locators[order], starts) if len(starts) else locators
         one = order[starts]
         columns = [keys[one].view(np.int64), checks[one], np.diff(starts, append=len(keys)), least]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "check", "n", "locator"])
+        rows = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "check", "n", "locator"])
+        yield from (rows.slice(i, SENT) for i in range(0, len(rows), SENT))
 
     for batch in batches:
         locators = batch["locator"].to_numpy()
@@ -152,9 +157,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch], length: int, shorter: np.n
                 first, keys = first[kept], keys[kept]
             held.append((keys, words.checks(first, length), locators[words.row[first]]))
             if sum(len(keys) for keys, _, _ in held) >= HELD:
-                yield added_up()
+                yield from added_up()
     if held:
-        yield added_up()
+        yield from added_up()
 
 
 def _spell_batches(batches: Iterator[pa.RecordBatch], lengths: list[int], shared: np.ndarray | None, bits: int) -> Iterator[pa.RecordBatch]:
