@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_COL = "batch_id"
 
@@ -62,6 +62,25 @@ def other_batches(spark: SparkSession, store: str, schema: T.StructType | str, b
     return df.select(*names).where(df[BATCH_COL] != batch_id).drop(BATCH_COL)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state may outgrow memory: it lies in RocksDB.
+
+    A query keeps the setting it starts with, and so does its checkpoint; the session's own is put back."""
+    old = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        if old is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, old)
+
+
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and raise its error, if any."""
     query.awaitTermination()

@@ -43,6 +43,15 @@ def test_stream_with_restart_and_redelivered_file_equals_batch(spark, scratch):
     assert rows(stored.select("snapshot_id", "table_idx", "rows")) == rows(expect.select("snapshot_id", "table_idx", "rows"))
 
 
+def test_a_file_that_lands_twice_in_one_batch_is_stored_once(spark, scratch):
+    landing, store, cp = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/cp"
+    pages = _snapshots(spark, range(4))
+    for _ in range(2):
+        pages.coalesce(1).write.mode("append").parquet(landing)
+    extract_tables_stream(file_stream(spark, landing, pages.schema), store, cp)
+    assert rows(read_tables_store(spark, store).select("snapshot_id", "table_idx")) == rows(extract_tables(pages).select("snapshot_id", "table_idx"))
+
+
 EVENT_SCHEMA = (
     "event_id long, run_id long, dag_id string, task_id string, try_number int, state string, "
     "logged_at timestamp_ntz, received_at timestamp_ntz, hostname string, message string"
