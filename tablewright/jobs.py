@@ -24,6 +24,7 @@ from tablewright.operators.webtables import explode_tables, header_signatures as
 from tablewright.plans import enrichment as E
 from tablewright.plans import extraction as X
 from tablewright.plans import history as H
+from tablewright.plans import results
 from tablewright.plans import worldcup as W
 from tablewright.plans.pipeline import (
     enriched_stage_view,
@@ -199,6 +200,16 @@ def standings_current(spark: SparkSession, folder: str) -> DataFrame:
     return X.standings_current(_extracts(spark, folder))
 
 
+def standings_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Current standings that contradict themselves, by the rule they break."""
+    return results.standings_errors(materialize(X.standings_current(_extracts(spark, folder)), spark, "standings"))
+
+
+def mirror_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams for which pages about one edition show different results, of which a load would keep all."""
+    return results.mirror_conflicts(materialize(X.current_standings_rows(_extracts(spark, folder)), spark, "standings"))
+
+
 # -- enrichment -----------------------------------------------------------------
 
 def left_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,6 +339,11 @@ def ranking_vs_results(spark: SparkSession, folder: str) -> DataFrame:
     return rank_agreement(rows, "edition", "rank_position", "points")
 
 
+def all_time_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All teams by their results over all editions in the warehouse table."""
+    return results.all_time_table(_target(spark, folder))
+
+
 def write_clustered(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
     """Store the warehouse table by team; choose ``buckets`` so that a file fits in a task's memory."""
     out = run_dir(spark, "write_clustered")
