@@ -193,7 +193,7 @@ SPELL_SCHEMA = "key long, words int, check int, lang string, phrase string"
 def _bitmap(keys: DataFrame) -> np.ndarray:
     """A map with the bits of all ``key`` set; at most 2**20 numbers, however many keys there are."""
     place = F.col("key").bitwiseAND((1 << MAP_BITS) - 1)
-    bit = F.expr(f"shiftleft(1L, cast(key & 63 as int))")
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     numbers = keys.groupBy(F.shiftright(place, 6).alias("number")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
     bitmap[numbers["number"].to_numpy()] = numbers["bits"].to_numpy()
