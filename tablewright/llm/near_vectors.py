@@ -9,10 +9,13 @@ places where no neighbour knows better.
 
 Links join vectors into components, and what a component holds leaves the outer
 lists of its members. So a dense group can't crowd out a link to another one.
-Rounds go on until one joins no further components and an audit passes: it looks
+A list that holds nothing but links is saturated and grows.
+
+Rounds go on until one joins hardly any components and an audit passes: it looks
 up one vector of each of many components among all vectors, so a large group
-counts no more than a pair. Where the audit would need most of the vectors, or
-doesn't pass in time, all vectors are compared with all others instead. A last
+counts no more than a pair. Where that would need most of the vectors, or the
+rounds run out, the audit looks up all of them. Links that an audit finds are
+added, and the result says which share the rounds had found without it. A last
 pass counts each vector's links within its component, block by block.
 """
 
@@ -35,8 +38,8 @@ from tablewright.plans.workspace import Scratch, materialize
 
 #: Vectors that are compared with each other in one go.
 BLOCK = 512
-#: Sets of random planes for the first lists.
-FIRST_SETS = 2
+#: A saturated list grows to this many times its usual length.
+GROWTH = 4
 #: Vectors that are looked up among all others in one pass, and those they meet at a time.
 ASKED, MET = 16_384, 512
 FOUND_SCHEMA = "node long, other long, cosine double"
@@ -199,8 +202,10 @@ def near_duplicate_vectors(
     """Link vectors whose cosine, in double precision, is at least ``threshold``.
 
     Reads ``vec_id`` and ``embedding``. Returns for every row ``vec_id, n_links``
-    (other rows it links to), ``component_id`` (smallest id that links lead to)
-    and ``kept`` (whether that is the row's own id).
+    (other rows it links to), ``component_id`` (smallest id that links lead to),
+    ``kept`` (whether that is the row's own id) and ``descent_recall``, the same
+    in all rows: of the linked components audited last, the share to which the
+    audit had nothing to add.
 
     Vectors that are null, empty or zero, or hold a null or a component that is
     not finite, link with nothing, nor do vectors of different lengths. Equal
@@ -215,6 +220,8 @@ def near_duplicate_vectors(
         vector_of = classes.select("node", "embedding")
         number = classes.count()
         planes = max(0, math.ceil(math.log2(max(1, number) * 2 / BLOCK)))
+        # More planes part more linked vectors; with so many sets, about one set in each round keeps them together.
+        sets = math.ceil((1 - math.acos(threshold) / math.pi) ** -planes)
 
         def same_side(state: DataFrame, seeds: list[int]) -> DataFrame:
             sides = vector_of.mapInArrow(lambda batches: _sides(batches, planes, seeds), "node long, sides array<long>")
@@ -227,7 +234,7 @@ def near_duplicate_vectors(
             return components, scratch.store(joined.withColumn("component", F.coalesce("component", "node")))
 
         fresh = {"component": F.col("node"), "inner": F.lit(-2.0), "outer": F.lit(-2.0)}
-        found = scratch.store(same_side(vector_of.withColumns(fresh), list(range(FIRST_SETS))))
+        found = scratch.store(same_side(vector_of.withColumns(fresh), list(range(sets))))
         links = spark.createDataFrame([], "a long, b long")
         lists = None
         apart = None
@@ -237,29 +244,24 @@ def near_duplicate_vectors(
             components, placed = place(links)
             joined = components.select("component").distinct().count()
             before, apart = apart, number - components.count() + joined
-            # So many components hold enough linked ones to tell a share of ``recall``.
-            audited = math.ceil(3 / max(1 - recall, 1e-9) * apart / max(1, joined))
-            if turn == max_rounds or 2 * audited >= number:
-                missed = _links_between(placed, placed, number, threshold, scratch)
-                if not missed.isEmpty():
-                    components, placed = place(links.unionByName(missed))
-                break
-            if apart == before:
-                missed, share = _audit(placed, audited, threshold, scratch)
-                if share >= recall:
+            if turn == max_rounds or (turn and before - apart <= (1 - recall) * joined):
+                # So many components hold enough linked ones to tell a share of ``recall``.
+                audited = math.ceil(3 / max(1 - recall, 1e-9) * apart / max(1, joined))
+                whole = turn == max_rounds or 2 * audited >= number
+                missed, share = _audit(placed, number if whole else audited, number, threshold, scratch)
+                if whole or share >= recall:
                     if not missed.isEmpty():
                         components, placed = place(links.unionByName(missed))
                     break
                 links = links.unionByName(missed)
-            lists = scratch.store(_merge(found, lists, placed, neighbours))
-            last = {k: F.when(F.count_if(w) >= neighbours, F.min(F.when(w, F.col("cosine")))) for k, w in (("inner", F.col("within")), ("outer", ~F.col("within")))}
-            state = lists.groupBy("node").agg(*[v.alias(k) for k, v in last.items()])
-            state = placed.select("node", "component", "embedding").join(state, "node", "left").withColumns({k: F.coalesce(k, fresh[k]) for k in last})
+            lists = scratch.store(_merge(found, lists, placed, neighbours, threshold))
+            state = lists.groupBy("node").agg(*[_to_beat(w, neighbours, threshold).alias(k) for k, w in (("inner", F.col("within")), ("outer", ~F.col("within")))])
+            state = placed.select("node", "component", "embedding").join(state, "node", "left").withColumns({k: F.coalesce(k, fresh[k]) for k in ("inner", "outer")})
             near = lists.select(F.col("node").alias("centre"), F.col("other").alias("node"))
             near = near.unionByName(near.select(F.col("node").alias("centre"), F.col("centre").alias("node")))
             near = near.unionByName(placed.select(F.col("node").alias("centre"), "node")).distinct()
             around = _search(near.join(state, "node"), ["centre"], threshold, neighbours)
-            found = scratch.store(around.unionByName(same_side(state, [FIRST_SETS + turn])))
+            found = scratch.store(around.unionByName(same_side(state, list(range(sets * (turn + 1), sets * (turn + 2))))))
 
         sizes = components.groupBy("component").agg(F.count("*").alias("members"))
         members = classes.join(components.join(sizes, "component"), "node")
@@ -272,26 +274,39 @@ def near_duplicate_vectors(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.when(F.col("n_links").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"),
         )
-        return materialize(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))), name="near_vectors")
+        result = result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+        return materialize(result.withColumn("descent_recall", F.lit(share)), name="near_vectors")
 
 
-def _merge(found: DataFrame, lists: DataFrame | None, placed: DataFrame, neighbours: int) -> DataFrame:
-    """The best of old and new neighbours of each vector, as many ``within`` its component as outside it."""
+def _merge(found: DataFrame, lists: DataFrame | None, placed: DataFrame, neighbours: int, threshold: float) -> DataFrame:
+    """The best of old and new neighbours of each vector: ``neighbours`` of them ``within`` its component, more if all are links, and outside it."""
     every = found if lists is None else found.unionByName(lists.select("node", "other", "cosine"))
     every = every.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
     own = placed.select("node", F.col("component").alias("own"))
     others = placed.select(F.col("node").alias("other"), F.col("component").alias("its"))
     every = every.join(own, "node").join(others, "other").select("node", "other", "cosine", (F.col("own") == F.col("its")).alias("within"))
     place = F.row_number().over(Window.partitionBy("node", "within").orderBy(F.desc("cosine"), "other"))
-    return every.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
+    room = F.when(F.col("cosine") >= threshold, GROWTH * neighbours).otherwise(neighbours)
+    return every.withColumn("place", place).where(F.col("place") <= room).drop("place")
+
+
+def _to_beat(listed: Column, neighbours: int, threshold: float) -> Column:
+    """The cosine above which a new neighbour enters a list; null if any does. A saturated list takes further links until it has grown."""
+    length, last = F.count_if(listed), F.min(F.when(listed, F.col("cosine")))
+    return F.when(length >= GROWTH * neighbours, last).when(length >= neighbours, F.least(last, F.lit(threshold)))
+
 
+def _audit(placed: DataFrame, audited: int, number: int, threshold: float, scratch: Scratch) -> tuple[DataFrame, float]:
+    """Links that audited vectors have to other components, and the share of linked components without any.
 
-def _audit(placed: DataFrame, audited: int, threshold: float, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Links that one vector of each of ``audited`` components has to other components, and the share of linked ones without any."""
+    One vector of each of ``audited`` components is looked up, or every vector if that is their ``number``."""
     picked = F.min_by(F.struct("node", "embedding"), F.xxhash64("node", F.lit(1))).alias("picked")
-    asked = placed.groupBy("component").agg(picked, F.count("*").alias("members")).orderBy(F.xxhash64("component"), "component").limit(audited)
-    asked = scratch.store(asked.select("component", "picked.*", "members"))
+    components = placed.groupBy("component").agg(picked, F.count("*").alias("members"))
+    asked = placed
+    if audited < number:
+        components = scratch.store(components.orderBy(F.xxhash64("component"), "component").limit(audited))
+        asked = components.select("component", "picked.*")
     missed = scratch.store(_links_between(placed, asked, audited, threshold, scratch))
     short = missed.select(F.col("a").alias("component")).distinct()
-    linked = asked.where("members > 1").select("component").unionByName(short).distinct().count()
+    linked = components.where("members > 1").select("component").unionByName(short).distinct().count()
     return missed, 1.0 - short.count() / max(1, linked)
