@@ -22,7 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.shingles import gram_hashes, text_slices
@@ -232,8 +232,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def _is_one_word() -> Column:
+    bare = F.regexp_replace("text", r"^\s+|\s+$", "")
+    return ~bare.rlike(r"\s") & (F.octet_length(bare) < MIN_EDITED)
+
+
+def one_word_items(benchmark: DataFrame) -> DataFrame:
+    """Items of a single word, which are no evidence that a document was copied from the benchmark."""
+    return benchmark.where(_is_one_word())
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark, with all their columns."""
-    for index in _indexes(benchmark):
+    """The documents that hold no passage of the benchmark, with all their columns.
+
+    The items that ``one_word_items`` lists drop no document."""
+    for index in _indexes(benchmark.where(~_is_one_word())):
         docs = docs.mapInArrow(partial(_clean_batches, column="text", index=index), docs.schema)
     return docs

@@ -25,6 +25,8 @@ WINDOW = 64
 #: Windows that are run side by side while scoring.
 _SIDE_BY_SIDE = 2048
 UNKNOWN = "und"
+#: A text is dropped if it has this many bytes and no language reaches this mean probability.
+TOLD_FROM, LEAST_SCORE = 64, 0.4
 SCORE_SCHEMA = "doc_id long, lang_pred string, score double"
 
 
@@ -195,11 +197,16 @@ def _score_batches(batches: Iterator[pa.RecordBatch], network: Network) -> Itera
             )
 
 
+def _told(texts: list[bytes], network: Network) -> list[bool]:
+    """Whether each text has a letter and, unless it is too short to judge, a language that stands out."""
+    return [x != UNKNOWN and (len(t) < TOLD_FROM or s >= LEAST_SCORE) for t, x, s in zip(texts, *_predict(texts, network))]
+
+
 def _known_batches(batches: Iterator[pa.RecordBatch], column: str, network: Network) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slices = (texts for _, texts in text_slices(batch[column]))
         if network.labels:
-            keep = [x != UNKNOWN for texts in slices for x in _predict(texts, network)[0]]
+            keep = [told for texts in slices for told in _told(texts, network)]
         else:
             # A network that had nothing to learn from says nothing against a text.
             keep = [has_letter(t) for texts in slices for t in texts]
@@ -215,5 +222,9 @@ def identify_languages(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def with_language(docs: DataFrame, network: Network) -> DataFrame:
-    """The documents in a language that can be told, with all their columns."""
+    """The documents in a language that can be told, with all their columns.
+
+    Texts that are null or have no letter go, as do those between whose bytes the
+    network wavers: from ``TOLD_FROM`` bytes on, one language must reach
+    ``LEAST_SCORE`` on average over the text."""
     return docs.mapInArrow(partial(_known_batches, column="text", network=network), docs.schema)

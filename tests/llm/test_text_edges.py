@@ -5,7 +5,8 @@ import os
 import numpy as np
 import pytest
 
-from tablewright.llm.decontamination import benchmark_matches
+from tablewright.llm.decontamination import benchmark_matches, one_word_items, without_benchmark
+from tablewright.llm.language_id import train, with_language
 from tablewright.llm.token_files import _encoder, load_tokenizer
 
 
@@ -36,3 +37,20 @@ def test_special_tokens_in_any_case():
     expected = [load_tokenizer(path).encode(t, add_special_tokens=False).ids for t in texts]
     encoder = _encoder(path)
     assert [np.frombuffer(ids, encoder.type).tolist() for ids in encoder.encode([t.encode() for t in texts])] == expected
+
+
+def test_an_item_of_one_word_drops_no_document(spark):
+    benchmark = spark.createDataFrame([(1, " The\n"), (2, "Who ran"), (3, prose(20, 5)), (4, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "the end"), (2, "He asked who ran."), (3, prose(20, 5)), (4, "")], "doc_id long, text string")
+    assert [r.item_id for r in one_word_items(benchmark).collect()] == [1]
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == {(1, 1), (2, 2), (3, 3)}
+    assert sorted(r.doc_id for r in without_benchmark(docs, benchmark).collect()) == [1, 4]
+
+
+def test_texts_between_all_languages_are_dropped(spark):
+    # Each made-up language has letters of its own; the third text mixes all three in equal parts.
+    words = ["abc cab bac ", "def fed edf ", "ghi hig igh "]
+    network = train([w * 30 for w in words] * 3, ["x", "y", "z"] * 3, steps=80)
+    texts = [words[0] * 20, words[1] * 20 + words[0] * 5, "".join(w * 20 for w in words), "abc def ghi", "1 2 3", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in with_language(docs, network).collect()) == [0, 1, 3]
