@@ -26,7 +26,7 @@ WINDOW = 64
 _SIDE_BY_SIDE = 2048
 UNKNOWN = "und"
 #: A text is dropped if it has this many bytes and no language reaches this mean probability.
-TOLD_FROM, LEAST_SCORE = 64, 0.4
+TOLD_FROM, LEAST_SCORE = 512, 0.4
 SCORE_SCHEMA = "doc_id long, lang_pred string, score double"
 
 
