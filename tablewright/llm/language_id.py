@@ -25,8 +25,8 @@ WINDOW = 64
 #: Windows that are run side by side while scoring.
 _SIDE_BY_SIDE = 2048
 UNKNOWN = "und"
-#: A text is dropped if it has this many bytes and no language reaches this mean probability.
-TOLD_FROM, LEAST_SCORE = 512, 0.4
+#: A text is dropped if it has this many bytes and the likeliest language at each position does not reach this probability on average.
+TOLD_FROM, LEAST_CERTAINTY = 512, 0.5
 SCORE_SCHEMA = "doc_id long, lang_pred string, score double"
 
 
@@ -96,20 +96,21 @@ class Network:
         scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
         return scores / scores.sum(axis=-1, keepdims=True)
 
-    def texts(self, texts: list[bytes]) -> np.ndarray:
-        """Each text's mean probability of each language over all its positions; 0 for empty texts."""
+    def texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's mean probability of each language over all its positions, and that of the likeliest at each; 0 for empty texts."""
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         windows = -(-lengths // WINDOW)
         owner = np.repeat(np.arange(len(texts)), windows)
         data = np.frombuffer(b"".join(t.ljust(n * WINDOW) for t, n in zip(texts, windows.tolist())), np.uint8).reshape(-1, WINDOW)
         filled = np.minimum(WINDOW, lengths[owner] - (np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]) * WINDOW)
-        sums = np.zeros((len(texts), len(self.labels)))
+        sums, certain = np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
         for at in range(0, len(data), _SIDE_BY_SIDE):
             part = slice(at, at + _SIDE_BY_SIDE)
             given = self.positions(np.ascontiguousarray(data[part].T))
             given *= (np.arange(WINDOW)[:, None] < filled[part])[..., None]
             np.add.at(sums, owner[part], given.sum(axis=0, dtype=np.float64))
-        return sums / np.maximum(lengths, 1)[:, None]
+            np.add.at(certain, owner[part], given.max(axis=-1).sum(axis=0, dtype=np.float64))
+        return sums / np.maximum(lengths, 1)[:, None], certain / np.maximum(lengths, 1)
 
 
 def train(texts: list[str], labels: list[str], hidden: int = 12, steps: int = 500, batch: int = 256, seed: int = 1) -> Network:
@@ -177,20 +178,21 @@ def has_letter(text: bytes) -> bool:
 _NO_LETTERS = bytes(np.flatnonzero(NO_LETTER).astype(np.uint8))
 
 
-def _predict(texts: list[bytes], network: Network) -> tuple[list[str], np.ndarray]:
+def _predict(texts: list[bytes], network: Network) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Each text's language, its score, and how certain the network is of any language at each position."""
     known = np.array([has_letter(t) and bool(network.labels) for t in texts])
-    score = np.zeros(len(texts))
+    score, certain = np.zeros(len(texts)), np.zeros(len(texts))
     best = np.zeros(len(texts), dtype=np.int64)
     if known.any():
-        given = network.texts([t for t, k in zip(texts, known) if k])
+        given, certain[known] = network.texts([t for t, k in zip(texts, known) if k])
         best[known], score[known] = given.argmax(axis=1), np.minimum(given.max(axis=1), 1.0)
-    return [network.labels[b] if k else UNKNOWN for b, k in zip(best, known)], score
+    return [network.labels[b] if k else UNKNOWN for b, k in zip(best, known)], score, certain
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in text_slices(batch["text"]):
-            languages, score = _predict(texts, network)
+            languages, score, _ = _predict(texts, network)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(first, len(texts)), pa.array(languages, pa.string()), pa.array(score)],
                 names=["doc_id", "lang_pred", "score"],
@@ -198,8 +200,9 @@ def _score_batches(batches: Iterator[pa.RecordBatch], network: Network) -> Itera
 
 
 def _told(texts: list[bytes], network: Network) -> list[bool]:
-    """Whether each text has a letter and, unless it is too short to judge, a language that stands out."""
-    return [x != UNKNOWN and (len(t) < TOLD_FROM or s >= LEAST_SCORE) for t, x, s in zip(texts, *_predict(texts, network))]
+    """Whether each text has a letter and, unless it is too short to judge, is in known languages."""
+    languages, _, certain = _predict(texts, network)
+    return [x != UNKNOWN and (len(t) < TOLD_FROM or c >= LEAST_CERTAINTY) for t, x, c in zip(texts, languages, certain)]
 
 
 def _known_batches(batches: Iterator[pa.RecordBatch], column: str, network: Network) -> Iterator[pa.RecordBatch]:
@@ -224,7 +227,8 @@ def identify_languages(docs: DataFrame, network: Network) -> DataFrame:
 def with_language(docs: DataFrame, network: Network) -> DataFrame:
     """The documents in a language that can be told, with all their columns.
 
-    Texts that are null or have no letter go, as do those between whose bytes the
-    network wavers: from ``TOLD_FROM`` bytes on, one language must reach
-    ``LEAST_SCORE`` on average over the text."""
+    Texts that are null or have no letter go, as do those in which the network
+    wavers everywhere: from ``TOLD_FROM`` bytes on, the likeliest language at each
+    position must reach ``LEAST_CERTAINTY`` on average. A text whose parts are in
+    different languages stays, since each part can be told."""
     return docs.mapInArrow(partial(_known_batches, column="text", network=network), docs.schema)

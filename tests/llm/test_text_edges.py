@@ -47,10 +47,12 @@ def test_an_item_of_one_word_drops_no_document(spark):
     assert sorted(r.doc_id for r in without_benchmark(docs, benchmark).collect()) == [1, 4]
 
 
-def test_texts_between_all_languages_are_dropped(spark):
-    # Each made-up language has letters of its own; the third text mixes all three in equal parts.
-    words = ["abc cab bac ", "def fed edf ", "ghi hig igh "]
-    network = train([w * 30 for w in words] * 3, ["x", "y", "z"] * 3, steps=80)
-    texts = [words[0] * 20, words[1] * 20 + words[0] * 5, "".join(w * 20 for w in words), "abc def ghi", "1 2 3", None]
+def test_texts_that_fit_all_languages_alike_are_dropped(spark):
+    # Made-up languages with letters of their own and, in long stretches, a word that all three have.
+    words, shared = ["abc cab bac ", "def fed edf ", "ghi hig igh "], "uvw "
+    network = train([w * 60 + shared * 400 for w in words] * 3, ["x", "y", "z"] * 3, steps=150)
+    mixed = "".join(w * 50 for w in words)
+    texts = [words[0] * 50, words[1] * 50 + words[0] * 12, mixed, shared * 200, shared * 20, "abc def ghi", "1 2 3", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert sorted(r.doc_id for r in with_language(docs, network).collect()) == [0, 1, 3]
+    # A text in several languages stays, and so does one too short to judge.
+    assert sorted(r.doc_id for r in with_language(docs, network).collect()) == [0, 1, 2, 4, 5]
