@@ -25,7 +25,7 @@ WINDOW = 64
 #: Windows that are run side by side while scoring.
 _SIDE_BY_SIDE = 2048
 UNKNOWN = "und"
-#: A text is dropped if it has this many bytes and the likeliest language at each position does not reach this probability on average.
+#: A text is dropped if it has this many bytes and the likeliest language at each position reaches this probability on average in none of its windows.
 TOLD_FROM, LEAST_CERTAINTY = 512, 0.5
 SCORE_SCHEMA = "doc_id long, lang_pred string, score double"
 
@@ -97,7 +97,7 @@ class Network:
         return scores / scores.sum(axis=-1, keepdims=True)
 
     def texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean probability of each language over all its positions, and that of the likeliest at each; 0 for empty texts."""
+        """Each text's mean probability of each language over all its positions, and that of the likeliest at each in its clearest window; 0 for empty texts."""
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         windows = -(-lengths // WINDOW)
         owner = np.repeat(np.arange(len(texts)), windows)
@@ -109,8 +109,8 @@ class Network:
             given = self.positions(np.ascontiguousarray(data[part].T))
             given *= (np.arange(WINDOW)[:, None] < filled[part])[..., None]
             np.add.at(sums, owner[part], given.sum(axis=0, dtype=np.float64))
-            np.add.at(certain, owner[part], given.max(axis=-1).sum(axis=0, dtype=np.float64))
-        return sums / np.maximum(lengths, 1)[:, None], certain / np.maximum(lengths, 1)
+            np.maximum.at(certain, owner[part], given.max(axis=-1).sum(axis=0, dtype=np.float64) / filled[part])
+        return sums / np.maximum(lengths, 1)[:, None], certain
 
 
 def train(texts: list[str], labels: list[str], hidden: int = 12, steps: int = 500, batch: int = 256, seed: int = 1) -> Network:
@@ -179,7 +179,7 @@ _NO_LETTERS = bytes(np.flatnonzero(NO_LETTER).astype(np.uint8))
 
 
 def _predict(texts: list[bytes], network: Network) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Each text's language, its score, and how certain the network is of any language at each position."""
+    """Each text's language, its score, and how certain the network is of any language where the text is clearest."""
     known = np.array([has_letter(t) and bool(network.labels) for t in texts])
     score, certain = np.zeros(len(texts)), np.zeros(len(texts))
     best = np.zeros(len(texts), dtype=np.int64)
@@ -229,6 +229,6 @@ def with_language(docs: DataFrame, network: Network) -> DataFrame:
 
     Texts that are null or have no letter go, as do those in which the network
     wavers everywhere: from ``TOLD_FROM`` bytes on, the likeliest language at each
-    position must reach ``LEAST_CERTAINTY`` on average. A text whose parts are in
-    different languages stays, since each part can be told."""
+    position must reach ``LEAST_CERTAINTY`` on average in some window. So a text
+    stays if any part of it can be told, whatever languages the parts are in."""
     return docs.mapInArrow(partial(_known_batches, column="text", network=network), docs.schema)
