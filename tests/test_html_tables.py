@@ -1,7 +1,10 @@
 """The single-page table parser: tolerant HTML, spans, hidden parts, titles."""
 
+import re
+
 import pytest
 
+from tablewright.functions import html_tables
 from tablewright.functions.html_tables import TableTooLarge, clean_text, parse_page
 
 
@@ -105,3 +108,26 @@ def test_a_text_node_ends_only_at_a_tag_or_comment():
 def test_a_table_too_large_to_build_is_an_error():
     with pytest.raises(TableTooLarge):
         parse_page("<table><tr><td colspan=99999999999>s</table>")
+
+
+TIDY = """<table class="wikitable"><tbody><tr><th>Team</th><th><abbr title="x">Pts</abbr></th></tr>
+<tr><td style="text-align:left"><img src="/f.png" width="23">&nbsp;<a href="/b" title="B">Costa  Rica</a><sup>[a]</sup></td><td><b>9</b></td></tr>
+<tr><td rowspan="2">A &amp;<br>B<td>1
+<tr><td>&am<b>p;</b></td></tr>
+<tr><td colspan="2">end</td></tr></tbody></table>"""
+
+
+def test_tidy_rows_read_like_any_other():
+    # tag names in capitals are read tag by tag
+    capitals = re.sub(r"</?t[rdh]", lambda tag: tag[0].upper(), TIDY)
+    assert parse_page(TIDY) == parse_page(capitals)
+    assert _rows(TIDY) == (["Team", "Pts"], [["Costa Rica[a]", "9"], ["A & B", "1"], ["A & B", "&amp;"], ["end", "end"]])
+
+
+def test_tidy_rows_are_read_at_once(monkeypatch):
+    tags = []
+    start = html_tables._PageParser.handle_starttag
+    monkeypatch.setattr(html_tables._PageParser, "handle_starttag", lambda page, tag, attrs: (tags.append(tag), start(page, tag, attrs)))
+    _, rows = _rows("<table><tbody>" + "<tr><td>a</td><td><b>1</b></td></tr>\n" * 1000 + "</tbody></table>")
+    assert rows == [["a", "1"]] * 1000
+    assert tags == ["table", "tbody"]
