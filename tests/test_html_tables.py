@@ -131,3 +131,15 @@ def test_tidy_rows_are_read_at_once(monkeypatch):
     _, rows = _rows("<table><tbody>" + "<tr><td>a</td><td><b>1</b></td></tr>\n" * 1000 + "</tbody></table>")
     assert rows == [["a", "1"]] * 1000
     assert tags == ["table", "tbody"]
+
+
+def test_neighbouring_rows_without_spans_are_read_together(monkeypatch):
+    runs = []
+    read = html_tables._plain_rows
+    monkeypatch.setattr(html_tables, "_plain_rows", lambda rows, texts: (runs.append(rows), read(rows, texts))[1])
+    head = "<tr><th>Team</th><th>Pts</th></tr>"
+    table = f"<table>{head}" + "<tr><th>a &amp; b</th><td>1<br>2 </td></tr>\n<tr><td><b> c</b>\t d<td>&nbsp;<tr></tr>" * 500 + "</table>"
+    header, rows = _rows(table)
+    assert header == ["Team", "Pts"]
+    assert rows == [["a & b", "1 2"], ["c d", ""], [None, None]] * 500
+    assert len(runs) == 1
