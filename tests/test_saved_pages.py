@@ -24,3 +24,22 @@ def test_every_file_is_one_unchanged_page(spark, scratch):
     )
     assert len({r.url for r in found}) == len(CONTENTS)
     assert read_saved_pages(spark, scratch).schema.simpleString() == "struct<snapshot_id:bigint,url:string,html:string>"
+
+
+def test_empty_files_keep_their_address_and_are_not_looked_for_one_by_one(spark, scratch, monkeypatch):
+    names = ["1.html", "a +b%20ñ.html", *(f"{i}.html" for i in range(10, 60))]
+    for name in names:
+        (Path(scratch) / name).write_text("" if name < "2" or name > "a" else "x")
+    calls = []
+    send = type(spark._jvm._gateway_client).send_command
+    monkeypatch.setattr(type(spark._jvm._gateway_client), "send_command", lambda *a, **k: (calls.append(1), send(*a, **k))[1])
+    pages = read_saved_pages(spark, scratch)
+    few = len(calls)
+    for i in range(60, 260):
+        (Path(scratch) / f"{i}.html").write_text("x")
+    calls.clear()
+    read_saved_pages(spark, scratch)
+    assert len(calls) < few + 100
+    assert sorted(r.url for r in pages.where("html = ''").collect()) == sorted(
+        f"file:{scratch}/{name}" for name in names if name < "2" or name > "a"
+    )
