@@ -1,6 +1,7 @@
 """Selecting and exploding tables of the parsed relation."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators import webtables as WT
@@ -48,3 +49,10 @@ def test_a_page_that_cannot_be_built_is_named(spark):
     pages = spark.createDataFrame([(77, "<table><tr><td colspan=99999999999>s</table>")], "snapshot_id long, html string")
     with pytest.raises(Exception, match="'snapshot_id': 77"):
         WT.parse_pages(pages).collect()
+
+
+def test_pages_of_one_file_are_parsed_on_all_cores(spark):
+    pages = spark.range(400).coalesce(1).select(F.col("id").alias("snapshot_id"), F.lit("<title>A</title>").alias("html"))
+    parsed = WT.parse_pages(pages)
+    assert parsed.where("title = 'A'").count() == 400
+    assert parsed.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
