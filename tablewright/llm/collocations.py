@@ -5,7 +5,8 @@ fingerprints stand for them: prefix polynomials over the words' hashes give the
 of every run of words by one subtraction. The steps:
 
 1. For each length in turn, tasks fingerprint all phrases and add up equal
-   ones before Spark adds up the rest. With a fingerprint go its number of
+   ones. Spark deals the sums by ranges of fingerprints, packed by the hundred, and
+   other tasks add up each range. With a fingerprint go its number of
    occurrences and the hash of a document that holds it.
 2. A phrase is no more frequent than its parts. So longer phrases are only
    counted if both phrases of one word less in them were frequent. A bitmap of
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.arrow_groups import whole_groups
 from tablewright.llm.shingles import mix
 from tablewright.plans.workspace import Scratch, materialize
 
@@ -45,12 +47,14 @@ _BYTE_CODES[:, 65:91] = _BYTE_CODES[:, 97:123]
 SLICE_BYTES = 1 << 18
 #: Fingerprints that a task adds up before it sends them on.
 HELD = 1 << 19
-#: Rows that they send at once.
-SENT = 1 << 16
+#: Ranges of fingerprints, as a power of two. One task at a time adds up a range.
+RANGE_BITS = 12
 #: Bits of the map of frequent phrases (8 MB).
 MAP_BITS = 26
 
-COUNT_SCHEMA = "key long, check int, n long, locator long"
+COUNT = np.dtype([("key", "<u8"), ("n", "<i8"), ("locator", "<i8"), ("check", "<i4")])
+PACKED_SCHEMA = "range int, counts binary"
+COUNT_SCHEMA = "key long, n long, check int, other_check int, locator long"
 
 
 @lru_cache(maxsize=4)
@@ -141,9 +145,13 @@ def _count_batches(batches: Iterator[pa.RecordBatch], length: int, shorter: np.n
         order, starts = _runs(keys, checks)
         least = np.minimum.reduceat(locators[order], starts) if len(starts) else locators
         one = order[starts]
-        columns = [keys[one].view(np.int64), checks[one], np.diff(starts, append=len(keys)), least]
-        rows = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "check", "n", "locator"])
-        yield from (rows.slice(i, SENT) for i in range(0, len(rows), SENT))
+        counts = np.empty(len(one), dtype=COUNT)
+        counts["key"], counts["check"], counts["locator"] = keys[one], checks[one], least
+        counts["n"] = np.diff(starts, append=len(keys))
+        ranges = (counts["key"] >> np.uint64(max(bits - RANGE_BITS, 0))).astype(np.int32)
+        edges = np.flatnonzero(np.diff(ranges, prepend=-1))
+        packed = [counts[start:end].tobytes() for start, end in zip(edges, [*edges[1:], len(counts)])]
+        yield pa.RecordBatch.from_arrays([pa.array(ranges[edges]), pa.array(packed, pa.binary())], names=["range", "counts"])
 
     for batch in batches:
         locators = batch["locator"].to_numpy()
@@ -162,6 +170,19 @@ def _count_batches(batches: Iterator[pa.RecordBatch], length: int, shorter: np.n
         yield from added_up()
 
 
+def _sum_ranges(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """The frequent fingerprints of whole ranges, with the least and the greatest check of each."""
+    for rows, _ in whole_groups(batches, ["range"]):
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), dtype=COUNT)
+        counts = counts[np.argsort(counts["key"])]
+        starts = np.flatnonzero(np.append(True, counts["key"][1:] != counts["key"][:-1]))
+        n = np.add.reduceat(counts["n"], starts)
+        least, greatest = (f.reduceat(counts["check"], starts) for f in (np.minimum, np.maximum))
+        columns = [counts["key"][starts].view(np.int64), n, least, greatest, np.minimum.reduceat(counts["locator"], starts)]
+        names = ["key", "n", "check", "other_check", "locator"]
+        yield pa.RecordBatch.from_arrays([pa.array(c[n >= min_count]) for c in columns], names=names)
+
+
 def _spell_batches(batches: Iterator[pa.RecordBatch], lengths: list[int], shared: np.ndarray | None, bits: int) -> Iterator[pa.RecordBatch]:
     """The phrases behind fingerprints: those that each row lists as ``keys``, once or a few times,
     or all occurrences of those in the map ``shared``."""
@@ -218,11 +239,10 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, b
     with Scratch(docs.sparkSession, "phrases") as scratch:
         counted, shorter = None, None
         for length in lengths:
-            batches = texts.mapInArrow(lambda rows, length=length, shorter=shorter: _count_batches(rows, length, shorter, bits), COUNT_SCHEMA)
-            sums = batches.groupBy("key").agg(
-                F.sum("n").alias("n"), F.min("check").alias("check"), F.max("check").alias("other_check"), F.min("locator").alias("locator")
-            )
-            sums = scratch.store(sums.where(F.col("n") >= min_count).withColumn("words", F.lit(length)))
+            packed = texts.mapInArrow(lambda rows, length=length, shorter=shorter: _count_batches(rows, length, shorter, bits), PACKED_SCHEMA)
+            ranges = packed.repartition("range").sortWithinPartitions("range")
+            sums = ranges.mapInArrow(lambda rows: _sum_ranges(rows, min_count), COUNT_SCHEMA)
+            sums = scratch.store(sums.withColumn("words", F.lit(length)))
             counted = sums if counted is None else counted.unionByName(sums)
             shorter = _bitmap(sums) if 0 < length < max_words else None
         shared = F.col("check") != F.col("other_check")

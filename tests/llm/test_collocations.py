@@ -4,10 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import collocations
-from tablewright.llm.collocations import frequent_phrases, rank_collocations
+from tablewright.llm.collocations import COUNT, _sum_ranges, frequent_phrases, rank_collocations
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -77,3 +78,13 @@ def test_scores_of_large_counts_are_exact(spark):
 
 def test_no_documents_give_no_phrases(spark):
     assert rank_collocations(frequent_phrases(spark.createDataFrame([], DOCS))).count() == 0
+
+
+def test_a_range_of_fingerprints_is_added_up_across_batches():
+    def batch(*rows):
+        packed = [np.array(counts, dtype=COUNT).tobytes() for _, counts in rows]
+        return pa.RecordBatch.from_pydict({"range": pa.array([r for r, _ in rows], pa.int32()), "counts": pa.array(packed, pa.binary())})
+
+    batches = [batch((0, [(5, 2, 70, 1), (6, 1, 70, 1)]), (1, [(9, 2, 80, 3)])), batch((1, [(9, 1, 60, 4)]), (2, [(12, 3, 90, 2)]))]
+    found = [row for out in _sum_ranges(iter(batches), 3) for row in out.to_pylist()]
+    assert [tuple(row.values()) for row in found] == [(9, 3, 3, 4, 60), (12, 3, 2, 2, 90)]
