@@ -43,6 +43,8 @@ BATCH = 48
 BLOCK = 512
 #: Classes whose full sets are held together, and the classes that visit them in one task.
 SHELF, VISITORS = 256, 256
+#: Bits of one of Spark's bitmaps.
+MAP_BITS = 32768
 
 _RANDOM = np.random.default_rng(75_025)
 _FLIPS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -299,7 +301,7 @@ def _visit_batches(batches: Iterator[pa.RecordBatch], percent: int, words: int)
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
-def _visit(visits: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+def _visit(visits: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, words: int, scratch: Scratch) -> DataFrame:
     """Links between the visiting classes and the members of the shelves they visit.
 
     A shelf with many visitors is held in several tasks, each with its turn of them."""
@@ -310,7 +312,7 @@ def _visit(visits: DataFrame, groups: DataFrame, docs: DataFrame, percent: int,
     hosts = groups.join(turns, "shelf").select("node", "component", "shelf", each, F.lit(False).alias("visiting"))
     rows = rows.unionByName(hosts)
     return (
-        rows.join(_texts(docs, groups, rows.select("node").distinct()), "node")
+        rows.join(_texts(docs, groups, rows.select("node").distinct(), scratch), "node")
         .repartition("shelf", "turn")
         .sortWithinPartitions("shelf", "turn", "visiting", "node")
         .mapInArrow(lambda batches: _visit_batches(batches, percent, words), "a long, b long")
@@ -367,7 +369,7 @@ def near_duplicates(
         alone = {"component": F.col("node"), "members": F.lit(1), "shelf": F.lit(0)}
         pairs = scratch.store(_compare(members.withColumns(alone), threshold, miss, spanning=True))
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        links = scratch.store(_confirm(pairs, _texts(narrow, classes, ends), percent, words))
+        links = scratch.store(_confirm(pairs, _texts(narrow, classes, ends, scratch), percent, words))
         components = connected_components(links, scratch)
 
         # Second pass: what remains between components.
@@ -384,7 +386,7 @@ def near_duplicates(
         shelves = homes.join(shelves, "home").select("node", shelf)
         groups = scratch.store(classes.select("node", "locator").join(placed, "node").join(shelves, "node"))
         visits = scratch.store(_compare(members.join(shelves, "node"), threshold, miss, spanning=False))
-        more = scratch.store(_visit(visits, groups, narrow, percent, words))
+        more = scratch.store(_visit(visits, groups, narrow, percent, words, scratch))
         if not more.isEmpty():
             components = connected_components(links.unionByName(more), scratch)
 
@@ -400,7 +402,21 @@ def near_duplicates(
         return materialize(result.select("doc_id", "n_shingles", "component_id", kept, *["locator"] * with_locator), name="near_duplicates")
 
 
-def _texts(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame, classes: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """One text for each class in ``nodes``, as ``node, text``."""
-    wanted = classes.select("node", "locator").join(nodes, "node", "left_semi")
-    return docs.select("locator", "text").join(wanted, "locator").select("node", "text")
+    wanted = scratch.store(classes.select("node", "locator").join(nodes, "node", "left_semi"))
+    return _likely_among(docs.select("locator", "text"), wanted).join(wanted, "locator").select("node", "text")
+
+
+def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose ``locator`` is in ``wanted``, and few others.
+
+    Few texts are wanted, but a join would move all of them. So each task first looks
+    them up in a bitmap with 16 bits for each wanted one, or 32 MB if that is less."""
+    parts = min(wanted.count() // (MAP_BITS // 16) + 1, 8192)
+    part = F.pmod("locator", F.lit(parts)).alias("part")
+    bit = F.pmod(F.xxhash64("locator"), F.lit(MAP_BITS))
+    maps = wanted.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("map"))
+    byte = F.conv(F.hex(F.substring("map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("part", part).join(F.broadcast(maps), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return found.select(*docs.columns)

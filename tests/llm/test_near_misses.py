@@ -56,3 +56,12 @@ def test_links_between_shelves_of_other_components_are_found(spark, monkeypatch)
     found = nd.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert 1 < len(set(root.values())) < 60
     assert {r.doc_id: r.component_id for r in found} == root
+
+
+def test_few_texts_beside_the_wanted_ones_are_moved(spark):
+    docs = spark.range(40_000).selectExpr("xxhash64(id) as locator", "cast(id as string) as text")
+    wanted = docs.where("cast(text as int) % 10 = 0").select("locator")
+    found = {int(row.text) for row in nd._likely_among(docs, wanted).collect()}
+    assert found >= set(range(0, 40_000, 10))
+    assert len(found) < 8_000
+    assert nd._likely_among(docs, wanted.limit(0)).count() == 0
