incremental_refresh: store enriched rows before the upsert

Symptom: each micro-batch of incremental_refresh read the ranking history four times and ran the as-of join three times.
Evidence: the upsert uses its batch for the keys, the merged rows and the touched editions, and each use computed the enrichment anew; over 2,652 pages in six batches 2,478,906 rows were read in 381 stages.
Fix: the standings rows to enrich and the enriched rows are stored once per batch, and the upsert reads those; repeated rows are dropped after the newest snapshot of a key is chosen, not before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2457 -> 2140 s, shuffle 6.47 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.66 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 545 -> 168 MB; at 6 GB of input CPU 10434 -> 8290 s, shuffle 41.60 -> 29.36 GB, spill 0.68 -> 0.68 GB, read 38.88 -> 34.03 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3052 -> 2240 s, shuffle 6.47 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 5.66 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 545 -> 168 MB.

@@ -54,10 +54,10 @@ def merge_winners(state: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Per key, the rows of the newest snapshot among ``state`` and ``new_rows``.
 
     Rows met twice (a batch run again) count once."""
-    cand = state.unionByName(new_rows).dropDuplicates(_ROW_ID)
+    cand = state.unionByName(new_rows)
     version = F.struct("fetched_at", "snapshot_id")
     win = cand.groupBy(*KEYS).agg(F.max(version).alias("_win"))
-    return cand.join(win, KEYS).where(version == F.col("_win")).drop("_win")
+    return cand.join(win, KEYS).where(version == F.col("_win")).drop("_win").dropDuplicates(_ROW_ID)
 
 
 def _sink(target: str, state: str):
@@ -78,18 +78,18 @@ def _sink(target: str, state: str):
         replace_partitions(spark, merge_winners(touched, new_std), standings_path, STANDINGS_STATE, ("edition",))
         std_state = ensure_table(spark, standings_path, STANDINGS_STATE, ("edition",))
 
-        # keys to enrich again: the batch's keys, and the keys a new ranking may affect
-        redo = batch_keys
+        # rows to enrich again: those of the batch's keys, and those a new ranking may affect
+        again = F.col("_arrived").isNotNull()
         oldest_ranking = new_rank.agg(F.min("fetched_at")).first()[0]
         if oldest_ranking is not None:
-            later = std_state.where(F.col("fetched_at") >= F.lit(oldest_ranking)).select(*KEYS)
-            redo = redo.unionByName(later)
-        redo = materialize(redo.distinct(), spark, "refresh_keys")
+            again = again | (F.col("fetched_at") >= F.lit(oldest_ranking))
+        marked = std_state.join(batch_keys.withColumn("_arrived", F.lit(True)), KEYS, "left")
+        rows = materialize(marked.where(again).drop("_arrived"), spark, "refresh_rows")
 
-        rows = std_state.join(redo, KEYS, "left_semi")
         ranking = read_store(spark, ranking_store, RANKING_STATE)
-        enriched = enrich_asof(rows, ranking)
-        upsert_table(spark, enriched, target, W.TARGET_DDL, W.TARGET_KEYS, ("edition",), replace_keys=redo)
+        # stored, since the upsert reads its batch several times
+        enriched = materialize(enrich_asof(rows, ranking), spark, "refresh_enriched")
+        upsert_table(spark, enriched, target, W.TARGET_DDL, W.TARGET_KEYS, ("edition",), replace_keys=rows.select(*KEYS))
 
     return run
 
