@@ -43,3 +43,26 @@ def test_empty_files_keep_their_address_and_are_not_looked_for_one_by_one(spark,
     assert sorted(r.url for r in pages.where("html = ''").collect()) == sorted(
         f"file:{scratch}/{name}" for name in names if name < "2" or name > "a"
     )
+
+
+def _scans(pages):
+    return pages._jdf.queryExecution().executedPlan().toString().count("FileScan binaryFile")
+
+
+def test_the_folder_is_scanned_once_unless_a_file_is_empty(spark, scratch):
+    for name, text in [("1.html", "a"), ("2.html", " "), ("3.html", "a")]:
+        (Path(scratch) / name).write_text(text)
+    (Path(scratch) / "notes.txt").write_text("")
+    pages = read_saved_pages(spark, scratch)
+    assert _scans(pages) == 1
+    assert sorted((r.snapshot_id, r.html) for r in pages.collect()) == [(1, "a"), (2, " "), (3, "a")]
+
+    (Path(scratch) / "4.html").write_text("")
+    pages = read_saved_pages(spark, scratch)
+    assert _scans(pages) == 2
+    assert sorted((r.snapshot_id, r.html) for r in pages.collect()) == [(1, "a"), (2, " "), (3, "a"), (4, "")]
+
+
+def test_a_folder_without_pages_gives_no_rows(spark, scratch):
+    (Path(scratch) / "notes.txt").write_text("no page")
+    assert read_saved_pages(spark, scratch).collect() == []
